@@ -144,12 +144,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return staged.select("*", reason.alias("reason"))
 
 
-def events_from_classified(classified: DataFrame) -> DataFrame:
-    """Typed events of the accepted rows of ``classify_lines``."""
+def events_from_classified(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed events of the accepted rows of ``classify_lines``.
+
+    ``keep`` names input columns (such as a topic position) carried along
+    in front of the event columns.
+    """
     p = F.col("params")
     get = _param
     acc = classified.where(F.col("reason").isNull())
     return acc.select(
+        *keep,
         get("uid").alias("uid"),
         get("sid").alias("sid"),
         F.col("_access_time").alias("access_time"),
@@ -162,7 +167,7 @@ def events_from_classified(classified: DataFrame) -> DataFrame:
         utc_day(F.col("_access_time")).alias("day"),
         p.alias("params"),
         F.md5(F.col("value")).alias("line_hash"),
-    ).select(*PARSED_COLUMNS)
+    ).select(*keep, *PARSED_COLUMNS)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

@@ -45,6 +45,28 @@ def _get_or_create(store: TableStore, name: str, rows_for) -> DataFrame:
     return store.read(name)
 
 
+def get_or_create_dimensions(
+    store: TableStore,
+    days: DataFrame | None = None,
+    platform_names: DataFrame | None = None,
+    places: DataFrame | None = None,
+) -> Dimensions:
+    """Get or create dimension rows for explicit keys.
+
+    ``days`` has ``calendar``, ``platform_names`` has ``platform_name``,
+    ``places`` has ``country, province, city`` (roll-up members included
+    as wanted).  Omitted dimensions are returned as ``None``.
+    """
+    d = p = loc = None
+    if days is not None:
+        d = _get_or_create(store, "dimension_date", lambda ex: dims.new_date_rows(ex, days))
+    if platform_names is not None:
+        p = _get_or_create(store, "dimension_platform", lambda ex: dims.new_platform_rows(ex, platform_names))
+    if places is not None:
+        loc = _get_or_create(store, "dimension_location", lambda ex: dims.new_location_rows(ex, places))
+    return Dimensions(d, p, loc)
+
+
 def ensure_dimensions(
     store: TableStore,
     events: DataFrame,
@@ -54,18 +76,12 @@ def ensure_dimensions(
     locations: bool = True,
 ) -> Dimensions:
     """Get or create every dimension row the events' reports need, once."""
-    d = p = loc = None
-    if dates:
-        d = _get_or_create(store, "dimension_date", lambda ex: dims.new_date_rows(ex, dims.event_days(events)))
-    if platforms:
-        p = _get_or_create(
-            store, "dimension_platform", lambda ex: dims.new_platform_rows(ex, dims.platform_candidates(events))
-        )
-    if locations:
-        loc = _get_or_create(
-            store, "dimension_location", lambda ex: dims.new_location_rows(ex, dims.location_candidates(events))
-        )
-    return Dimensions(d, p, loc)
+    return get_or_create_dimensions(
+        store,
+        days=dims.event_days(events) if dates else None,
+        platform_names=dims.platform_candidates(events) if platforms else None,
+        places=dims.location_candidates(events) if locations else None,
+    )
 
 
 def report_frames(events: DataFrame) -> dict[str, DataFrame]:

@@ -8,12 +8,12 @@ S, L, I, D, B = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.B
 PARAMS = T.MapType(T.StringType(), T.StringType())
 
 
-def _struct(*fields: tuple) -> T.StructType:
+def struct_of(*fields: tuple) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
 # One stored event: the parsed request, its place and the hash of its raw line.
-EVENT = _struct(
+EVENT = struct_of(
     ("uid", S), ("sid", S), ("access_time", L), ("event_name", S),
     ("country", S), ("province", S), ("city", S), ("platform", S),
     ("browser", S), ("product_id", S), ("os", S), ("ip", S), ("day", D),
@@ -33,40 +33,40 @@ PARSED_COLUMNS = [
     "product_id", "os", "ip", "day", "params", "line_hash",
 ]
 
-DIMENSION_DATE = _struct(
+DIMENSION_DATE = struct_of(
     ("id", L), ("year", I), ("season", I), ("month", I), ("week", I),
     ("day", I), ("calendar", D), ("type", S),
 )
-DIMENSION_PLATFORM = _struct(("id", L), ("platform_name", S))
-DIMENSION_LOCATION = _struct(("id", L), ("country", S), ("province", S), ("city", S))
+DIMENSION_PLATFORM = struct_of(("id", L), ("platform_name", S))
+DIMENSION_LOCATION = struct_of(("id", L), ("country", S), ("province", S), ("city", S))
 
 _SHARES = [
     "time_1s_3s", "time_4s_6s", "time_7s_9s", "time_10s_30s", "time_30s_60s",
     "time_1m_3m", "time_3m_10m", "time_10m_30m", "time_30m",
     "step_1_3", "step_4_6", "step_7_9", "step_10_30", "step_30_60", "step_60",
 ]
-SESSION_AGGR_STAT = _struct(
+SESSION_AGGR_STAT = struct_of(
     ("date_id", L), ("platform_id", L), ("session_count", L),
     *[(c, T.DoubleType()) for c in _SHARES],
 )
-STATS_USER = _struct(
+STATS_USER = struct_of(
     ("date_id", L), ("platform_id", L), ("active_users", L),
     ("new_install_users", L), ("session_count", L), ("session_length", L),
     ("created", D),
 )
-STATS_DEVICE_LOCATION = _struct(
+STATS_DEVICE_LOCATION = struct_of(
     ("date_id", L), ("platform_id", L), ("location_id", L), ("active_users", L),
     ("session_count", L), ("bounce_sessions", L), ("created", D),
 )
-AREA_TOP3_PRODUCT = _struct(
+AREA_TOP3_PRODUCT = struct_of(
     ("date_id", L), ("location_id", L), ("product_id", L),
     ("browser_product_count", L), ("city_infos", S),
 )
-STATS_LOCATION_FLOW = _struct(
+STATS_LOCATION_FLOW = struct_of(
     ("date_id", L), ("location_id", L), ("nu", L), ("uv", L), ("pv", L),
     ("sn", L), ("bounce_sessions", L), ("created", D),
 )
-REJECTED_LINE = _struct(("log_day", D), ("value", S), ("reason", S))
+REJECTED_LINE = struct_of(("log_day", D), ("value", S), ("reason", S))
 
 # Stored tables: schema and the column each is partitioned by (None: not partitioned).
 TABLES: dict[str, tuple[T.StructType, str | None]] = {
