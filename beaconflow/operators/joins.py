@@ -21,3 +21,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy row work, if the input is narrow.
+
+    A small file is read as one split, which would parse on a single core.
+    When the input has fewer partitions than the default parallelism the
+    rows are dealt round-robin; wide inputs (the usual case at scale) are
+    returned untouched, with no shuffle.  Streams keep the parallelism of
+    their source (topic partitions).
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from beaconflow.functions.calendar import utc_day
 from beaconflow.functions.netaddr import ipv4_number
 from beaconflow.functions.text import is_blank, split_keep_inner
+from beaconflow.operators.joins import spread_for_cpu
 from beaconflow.sources.schemas import PARSED_COLUMNS
 
 REJECT_REASONS = [
@@ -70,26 +71,35 @@ def _query_items(uri: Column) -> Column:
     )
 
 
-def _last_key_wins(decoded: Column) -> Column:
-    keys = F.transform(decoded, lambda e: e["key"])
+def _reversed_keys(decoded: Column) -> Column:
+    return F.reverse(F.transform(decoded, lambda e: e["key"]))
+
+
+def _last_key_wins(decoded: Column, reversed_keys: Column) -> Column:
+    """Items whose key does not occur again later (``reversed_keys`` precomputed)."""
     n = F.size(decoded)
     return F.filter(
         decoded,
-        lambda e, i: (i + 1) == (n - F.array_position(F.reverse(keys), e["key"]) + 1),
+        lambda e, i: (i + 1) == (n - F.array_position(reversed_keys, e["key"]) + 1),
     )
 
 
-def _params_from_items(decoded: Column) -> tuple[Column, Column]:
+def _params_from_items(decoded: Column, reversed_keys: Column) -> tuple[Column, Column]:
     bad = F.exists(decoded, lambda e: e["key"].isNull() | e["value"].isNull())
     params = F.when(bad, F.lit(None)).otherwise(
-        F.map_from_entries(_last_key_wins(decoded))
+        F.map_from_entries(_last_key_wins(decoded, reversed_keys))
     )
     return params.cast("map<string,string>"), bad
 
 
 def request_params(uri: Column) -> tuple[Column, Column]:
-    """(params map or null on a bad escape, has_bad_escape) for an uri."""
-    return _params_from_items(_query_items(uri))
+    """(params map or null on a bad escape, has_bad_escape) for an uri.
+
+    For use on few rows; ``classify_lines`` evaluates the same steps once
+    per line with generator barriers.
+    """
+    items = _query_items(uri)
+    return _params_from_items(items, _reversed_keys(items))
 
 
 def _param(key: str) -> Column:
@@ -116,13 +126,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     v = F.col("value")
     fields = split_keep_inner(v, "|")
     staged = _evaluate_once(
-        lines,
+        spread_for_cpu(lines),
         _nf=F.size(fields),
         _ip=F.get(fields, 0),
         _time=F.get(fields, 1),
         _items=_query_items(F.get(fields, 3)),
     )
-    params, bad = _params_from_items(F.col("_items"))
+    staged = _evaluate_once(staged, _rkeys=_reversed_keys(F.col("_items")))
+    params, bad = _params_from_items(F.col("_items"), F.col("_rkeys"))
     access_time = F.when(F.col("_time").rlike(r"^[0-9]+$"), F.col("_time").try_cast("bigint"))
     staged = _evaluate_once(
         staged,
@@ -130,7 +141,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         _bad_escape=bad,
         _ip_ok=ipv4_number(F.col("_ip")).isNotNull(),
         _access_time=access_time,
-    ).drop("_items")
+    ).drop("_items", "_rkeys")
     get = _param
     reason = (
         F.when(is_blank(v), "blank")
@@ -191,11 +202,13 @@ def extract_request_params(lines: DataFrame) -> DataFrame:
     when a kept item has a bad escape.
     """
     fields = split_keep_inner(F.col("value"), "|")
-    four = lines.where(F.size(fields) == 4).select(
+    four = spread_for_cpu(lines).where(F.size(fields) == 4).select(
         F.col("value").alias("line"), F.get(fields, 3).alias("_uri")
     )
-    params, _ = request_params(F.col("_uri"))
-    with_map = four.select("line", params.alias("params"))
+    staged = _evaluate_once(four, _items=_query_items(F.col("_uri")))
+    staged = _evaluate_once(staged, _rkeys=_reversed_keys(F.col("_items")))
+    params, _ = _params_from_items(F.col("_items"), F.col("_rkeys"))
+    with_map = _evaluate_once(staged.select("line", "_items", "_rkeys"), params=params).select("line", "params")
     return with_map.select(
         "line",
         "params",

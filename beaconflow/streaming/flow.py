@@ -84,16 +84,11 @@ def key_changes(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         old = {(p, c): int(n) for p, c, n in zip(provinces, cities, counts)}
     batch: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
     for pdf in pdfs:
-        if pdf.empty:
-            continue
-        g = pdf.groupby(["province", "city"], dropna=False).agg(
-            n=("_launch", "size"), nl=("_launch", "sum"), nv=("_view", "sum")
-        )
-        for (p, c), r in g.iterrows():
+        for p, c, nl, nv in zip(pdf["province"], pdf["city"], pdf["_launch"], pdf["_view"]):
             acc = batch[(p, c)]
-            acc[0] += int(r["n"])
-            acc[1] += int(r["nl"])
-            acc[2] += int(r["nv"])
+            acc[0] += 1
+            acc[1] += int(nl)
+            acc[2] += int(nv)
     new = dict(old)
     for place, (n, _, _) in batch.items():
         new[place] = new.get(place, 0) + n
