@@ -17,7 +17,7 @@ def is_blank(c: Column) -> Column:
 def split_keep_inner(c: Column, sep: str) -> Column:
     """Split on a single literal character, dropping trailing empty parts.
 
-    This is the classic ``String.split`` contract: ``a|b||`` gives
+    This is how ``String.split`` behaves: ``a|b||`` gives
     ``[a, b]`` while inner and leading empty parts are kept.  Stripping
     the trailing separators before splitting gives exactly that.
     """
