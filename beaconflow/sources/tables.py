@@ -66,8 +66,20 @@ class TableStore:
         df = self.spark.read.schema(schema).parquet(self.path(name))
         return df.select(*[f.name for f in schema.fields])
 
+    def exists(self, name: str) -> bool:
+        """Whether the table's folder exists (a listing, no job)."""
+        try:
+            self.spark.read.schema(self.schema(name)).parquet(self.path(name))
+        except Exception as exc:  # raised by the file listing
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return False
+            raise
+        return True
+
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist yet."""
+        if self.exists(name):
+            return
         empty = self.spark.createDataFrame([], self.schema(name))
         self._writer(empty, name).mode("append").parquet(self.path(name))
 
