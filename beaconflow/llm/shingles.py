@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pandas.util import hash_array
 
+from beaconflow.llm.slices import by_size
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPIN = np.uint64(0xD6E8FEB86659FD93)
 
@@ -23,13 +26,18 @@ def hash_words(words: list[bytes]) -> np.ndarray:
     return hash_array(np.array(words, dtype=object), categorize=False)
 
 
-def shingle_sets(texts: Iterable[str | None], width: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased
     (what ``bytes.lower`` and ``bytes.split`` do).  A text with fewer than
     ``width`` words is one shingle; null and blank texts give an empty set.
     """
+    for part in by_size(texts):
+        yield from _sets(part, width)
+
+
+def _sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
     words = [[] if t is None else t.encode("utf-8", "surrogatepass").lower().split() for t in texts]
     hashes = hash_words([w for ws in words for w in ws])
     n = len(hashes)

@@ -21,6 +21,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconflow.llm.slices import by_size
 from beaconflow.llm.staging import read_table
 
 BUCKETS = 1 << 20
@@ -61,6 +62,10 @@ class ToxicityModel:
 
     def passages(self, texts: pd.Series) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """Word count and maximal passages of each text."""
+        for part in by_size(texts):
+            yield from self._passages(part)
+
+    def _passages(self, texts: pd.Series) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         words = [_tokens(t) for t in texts]
         codes, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
         scores = self.word_scores(np.asarray(distinct, dtype=object))[codes] if len(codes) else np.zeros(0)
