@@ -9,6 +9,8 @@ threshold.  The join is exact (up to collisions of 64-bit hashes):
 3. Documents that share a prefix shingle are candidates if their sizes, the
    positions of the shared shingle and the spread of their hashes allow the
    threshold at all (length, positional and suffix filter).
+   What passes is compared again by the sizes of 256 parts of the hash range:
+   sets that differ in too many parts cannot agree in enough shingles.
 4. Each remaining pair is verified once, on the whole sets.
 
 Groups of thousands of near copies would give a quadratic number of pairs.
@@ -32,6 +34,7 @@ from beaconflow.llm.shingles import shingle_sets
 from beaconflow.llm.staging import read_table, skew_join, staged
 
 RARITY_BITS = 18  # shingle counts are kept in 2**18 hash buckets
+PARTS = 256  # parts of the hash range whose sizes the second suffix filter compares
 MEMBER_BITS = 24  # documents to reread are marked in a bitmap of 2**24 bits
 PIVOTS = 8
 POSTING = "shingle long, node long, n int, pos int, spread long"
@@ -48,8 +51,8 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     result, and other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    seen = staged(docs.mapInPandas(_profiler(width), "doc_id long, n int, node long, bucket int, hits long"), "profile")
-    profile = seen.where("bucket is null").select("doc_id", "n", "node")
+    seen = staged(docs.mapInPandas(_profiler(width), "doc_id long, n int, node long, parts binary, bucket int, hits long"), "profile")
+    profile = seen.where("bucket is null").select("doc_id", "n", "node", "parts")
     order = _rarity(seen)
     postings = staged(_shared(docs.mapInPandas(_indexer(width, percent, order), POSTING)), "postings")
 
@@ -86,17 +89,16 @@ def _profiler(width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hits = np.zeros(1 << RARITY_BITS, np.int64)
         for b in batches:
-            size, node = [], []
+            size, node, parts = [], [], []
             for s in shingle_sets(b["text"], width):
                 size.append(len(s))
                 node.append(_signature(s))
-                hits += np.bincount((s >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(hits)) if len(s) > 50_000 else 0
-                if len(s) <= 50_000:
-                    np.add.at(hits, (s >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
-            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "n": size, "node": node, "bucket": None, "hits": None})
+                parts.append(_part_sizes(s))
+                np.add.at(hits, (s >> np.uint64(64 - RARITY_BITS)).astype(np.int64), 1)
+            yield pd.DataFrame({"doc_id": b["doc_id"].astype("Int64"), "n": size, "node": node, "parts": parts, "bucket": None, "hits": None})
         used = np.flatnonzero(hits)
         for part in np.array_split(used, len(used) // 50_000 + 1):
-            yield pd.DataFrame({"doc_id": None, "n": None, "node": None, "bucket": part, "hits": hits[part]})
+            yield pd.DataFrame({"doc_id": None, "n": None, "node": None, "parts": None, "bucket": part, "hits": hits[part]})
 
     return run
 
@@ -142,6 +144,11 @@ def _spread(s: np.ndarray) -> int:
     return int(sizes[0]) | int(sizes[1]) << 15 | int(sizes[2]) << 30 | int(sizes[3]) << 45
 
 
+def _part_sizes(s: np.ndarray) -> bytes:
+    """How many hashes fall into each of ``PARTS`` equal parts of the hash range, up to 255."""
+    return np.minimum(np.bincount((s >> np.uint64(56)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
+
+
 def _shared(postings: DataFrame) -> DataFrame:
     """Prefix shingles that at least two different sets have."""
     once = postings.repartition("shingle").groupBy("shingle", "node").agg(*[F.min(c).alias(c) for c in ("n", "pos", "spread")])
@@ -191,7 +198,13 @@ def _open_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFra
 
 def _verified(pairs: DataFrame, docs: DataFrame, profile: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole sets reach the threshold."""
-    pairs = staged(pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    parts = profile.groupBy("node").agg(F.first("n").alias("n"), F.first("parts").alias("parts"))
+    for end in ("a", "b"):
+        pairs = staged(pairs, "pairs")
+        side = parts.select(F.col("node").alias(end), F.col("n").alias(f"n{end}"), F.col("parts").alias(f"p{end}"))
+        pairs = skew_join(pairs, side, end, "b" if end == "a" else "a")
+    pairs = staged(pairs.mapInPandas(_part_filter(percent), "a long, b long"), "pairs")
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select(F.col("b").alias("node"))).distinct()
     wanted = nodes.join(profile.groupBy("node").agg(F.min(F.xxhash64("doc_id")).alias("key")), "node")
     marked = _bitmap(wanted)
@@ -215,6 +228,20 @@ def _bitmap(wanted: DataFrame) -> np.ndarray:
     return marked
 
 
+def _part_filter(percent: int):
+    """Drops pairs whose part sizes already show more differing shingles than the threshold allows."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                x, y = (np.frombuffer(b"".join(b[c]), np.uint8).reshape(-1, PARTS).astype(np.int16) for c in ("pa", "pb"))
+                total = (b["na"] + b["nb"]).to_numpy(np.int64)
+                allowed = total - 2 * -(-percent * total // (100 + percent))
+                yield b.loc[np.abs(x - y).sum(axis=1, dtype=np.int64) <= allowed, ["a", "b"]]
+
+    return run
+
+
 def _set_reader(width: int, marked: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done = set()
