@@ -116,9 +116,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, curves: int = 4, w
     by = ("curve", "part", "block")
     found = data.groupBy(*by).cogroup(asks.groupBy(*by)).applyInPandas(_best_pairs(k + 1), "asked long, code long, score double")
 
+    found = staged(found.distinct(), "found")
     best = Window.partitionBy("asked").orderBy(F.desc("score"), "first")
     ids = points.select("code", "ids", F.col("ids")[0].alias("first"))
-    merged = skew_join(found.distinct(), ids, "code", "asked").withColumn("r", F.row_number().over(best)).where(F.col("r") <= k + 1)
+    merged = skew_join(found, ids, "code", "asked").withColumn("r", F.row_number().over(best)).where(F.col("r") <= k + 1)
     lists = merged.groupBy("asked").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "ids"))).alias("near"))
     each = F.flatten(F.transform("near", lambda m: F.transform(m["ids"], lambda i: F.struct(m["away"].alias("away"), i.alias("vec_id")))))
     lists = lists.select(F.col("asked").alias("code"), F.slice(F.array_sort(each), 1, k + 1).alias("near"))
