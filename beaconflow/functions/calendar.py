@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MS_PER_DAY = 86_400_000
-_DAY_TEXT = re.compile(r"^\d{4}-\d{2}-\d{2}$")
+LAST_MS = 253_402_300_799_999  # the end of the year 9999, the last that dates can show
+_DAY_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 def utc_day(ms: Column) -> Column:
@@ -43,7 +44,7 @@ def parse_day_argument(day: str | _dt.date) -> _dt.date:
         return day.date()
     if isinstance(day, _dt.date):
         return day
-    if not isinstance(day, str) or not _DAY_TEXT.match(day):
+    if not isinstance(day, str) or not _DAY_TEXT.fullmatch(day):
         raise ValueError(f"day must be yyyy-MM-dd, got {day!r}")
     try:
         return _dt.date.fromisoformat(day)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any run of Unicode white space (Java's Character.isWhitespace), or nothing.
-_BLANK = r"^\p{javaWhitespace}*$"
+_BLANK = r"^\p{javaWhitespace}*\z"
 
 
 def is_blank(c: Column) -> Column:
@@ -22,4 +22,4 @@ def split_keep_inner(c: Column, sep: str) -> Column:
     the trailing separators before splitting gives exactly that.
     """
     esc = "\\" + sep
-    return F.split(F.regexp_replace(c, f"(?:{esc})+$", ""), esc)
+    return F.split(F.regexp_replace(c, rf"(?:{esc})+\z", ""), esc)

@@ -56,7 +56,7 @@ def project_events(events: DataFrame) -> DataFrame:
     )
 
 
-_LONG_DIGITS = r"^[0-9]+$"
+_LONG_DIGITS = r"^[0-9]+\z"
 
 
 def product_number(c: Column) -> Column:

@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.functions.calendar import utc_day
+from beaconflow.functions.calendar import LAST_MS, utc_day
 from beaconflow.functions.netaddr import ipv4_number
 from beaconflow.functions.text import is_blank, split_keep_inner
 from beaconflow.operators.joins import spread_for_cpu
@@ -134,7 +134,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     staged = _evaluate_once(staged, _rkeys=_reversed_keys(F.col("_items")))
     params, bad = _params_from_items(F.col("_items"), F.col("_rkeys"))
-    access_time = F.when(F.col("_time").rlike(r"^[0-9]+$"), F.col("_time").try_cast("bigint"))
+    access_time = F.when(F.col("_time").rlike(r"^[0-9]+\z"), F.col("_time").try_cast("bigint"))
+    access_time = F.when(access_time <= LAST_MS, access_time)
     staged = _evaluate_once(
         staged,
         params=params,

@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconflow.functions.console import print_rows
 from beaconflow.operators import approx, dimensions, events, parse, products, rebuild, sessions, traffic
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events
@@ -108,12 +109,14 @@ def write_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, tables_dir, ["event_store"])
     load = etl.daily_etl(store, table(spark, tables_dir, "beacon_lines"), rules(spark, tables_dir), latest_log_day(spark, tables_dir))
+    print_rows(load.counts)
     return etl.touched_rows(store, load.touched_days)
 
 
 def backfill_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, tables_dir, ["event_store"])
-    etl.backfill_etl(store, table(spark, tables_dir, "beacon_lines"), rules(spark, tables_dir))
+    load = etl.backfill_etl(store, table(spark, tables_dir, "beacon_lines"), rules(spark, tables_dir))
+    print_rows(load.counts)
     return store.read("event_store")
 
 
@@ -262,7 +265,7 @@ def daily_device_location_report(spark: SparkSession, tables_dir: str) -> DataFr
 def daily_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = latest_event_day(spark, tables_dir)
     out = traffic.event_stats(events.read_event_day(store_events(spark, tables_dir), day))
-    out.orderBy("platform", "event_name").show(1000, truncate=False)
+    print_rows(out.orderBy("platform", "event_name"))
     return out
 
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconflow.functions.calendar import parse_day_argument, utc_day
+from beaconflow.functions.calendar import parse_day_argument
+from beaconflow.functions.console import print_rows
 from beaconflow.operators import dimensions as dims
 from beaconflow.operators.events import product_views
 from beaconflow.operators.products import area_top3_product, city_product_views, province_product_views
@@ -27,6 +28,10 @@ from beaconflow.sources.tables import TableStore
 FACT_TABLES = ["session_aggr_stat", "stats_user", "stats_device_location", "area_top3_product"]
 PRINTED_REPORT = "event_stats"
 ALL_REPORTS = FACT_TABLES + [PRINTED_REPORT]
+# What the reports read of an event.
+REPORT_COLUMNS = [
+    "day", "access_time", "uid", "sid", "event_name", "platform", "country", "province", "city", "product_id",
+]
 
 
 @dataclass
@@ -122,10 +127,12 @@ def run_reports(
 ) -> DataFrame:
     """Replace ``days`` in the fact tables from the events of those days.
 
-    Returns ``table_name, day, rows`` for every report and day with rows.
+    The events of those days are read once, by their ``day`` column, and
+    staged with the columns that reports use.  Returns ``table_name, day,
+    rows`` for every report and day, with 0 rows where a report is empty.
     """
     wanted = tables or ALL_REPORTS
-    ev = events.where(utc_day(F.col("access_time")).isin(days))
+    ev = store.stage(events.where(F.col("day").isin(days)).select(*REPORT_COLUMNS), "report-events")
     need_loc = any(t in wanted for t in ("stats_device_location", "area_top3_product"))
     need_plat = any(t in wanted for t in ("session_aggr_stat", "stats_user", "stats_device_location"))
     d = ensure_dimensions(store, ev, platforms=need_plat, locations=need_loc)
@@ -136,7 +143,7 @@ def run_reports(
         if name == PRINTED_REPORT:
             staged = store.stage(frames[name], name)
             if print_event_stats:
-                staged.orderBy("day", "platform", "event_name").show(1000, truncate=False)
+                print_rows(staged.orderBy("day", "platform", "event_name"))
             counts.append(staged.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(name)))
             continue
         store.create(name)
@@ -148,7 +155,8 @@ def run_reports(
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out.select("table_name", "day", F.col("rows").cast("bigint"))
+    every = store.spark.createDataFrame([(t, d) for t in wanted for d in days], "table_name string, day date")
+    return every.join(out, ["table_name", "day"], "left").select("table_name", "day", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 def daily_reports(store: TableStore, events: DataFrame, day: str | _dt.date, *, print_event_stats: bool = True) -> DataFrame:
@@ -166,14 +174,14 @@ def daily_report(store: TableStore, events: DataFrame, day: str | _dt.date, tabl
 
 def backfill_reports(store: TableStore, events: DataFrame) -> DataFrame:
     """Reports for every day present in the events, in one pass per report."""
-    days = sorted(r[0] for r in events.select(utc_day(F.col("access_time")).alias("d")).distinct().collect())
-    return run_reports(store, events, days)
+    days = sorted(r[0] for r in events.select("day").distinct().collect())
+    return run_reports(store, events, days, print_event_stats=True)
 
 
 def replace_days(store: TableStore, events: DataFrame, table: str, days: list[_dt.date]) -> DataFrame:
     """Replace the requested days of one fact table; days without events are cleared."""
     days = [parse_day_argument(x) for x in days]
-    ev = events.where(utc_day(F.col("access_time")).isin(days))
+    ev = store.stage(events.where(F.col("day").isin(days)).select(*REPORT_COLUMNS), "report-events")
     need_loc = table in ("stats_device_location", "area_top3_product")
     d = ensure_dimensions(store, ev, platforms=table != "area_top3_product", locations=need_loc)
     store.create(table)

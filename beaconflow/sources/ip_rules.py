@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beaconflow.functions.text import split_keep_inner
 
-_INTEGER = r"^[0-9]+$"
+_INTEGER = r"^[0-9]+\z"
 
 
 class OverlappingRulesError(ValueError):
@@ -38,18 +38,24 @@ def parse_ip_rules(lines: DataFrame) -> DataFrame:
     is a rule when it has at least eight fields and fields 2 and 3 are
     decimal integers; a line repeated verbatim is the same rule once.
     """
-    f = _fields(lines)
+    return _numbered_rules(lines).where("copy = 1").drop("rid", "copy")
+
+
+def _numbered_rules(lines: DataFrame) -> DataFrame:
+    """Every rule line with an id of its own; ``copy`` counts lines with the same text."""
+    same = Window.partitionBy("value").orderBy("value")
+    f = _fields(lines).where(_well_formed()).withColumn("copy", F.row_number().over(same))
     return (
-        f.where(_well_formed())
-        .select(
+        f.select(
             F.col("_start").try_cast("bigint").alias("start_ip"),
             F.col("_end").try_cast("bigint").alias("end_ip"),
             "country",
             "province",
             "city",
+            F.xxhash64("value", "copy").alias("rid"),
+            "copy",
         )
         .where(F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull())
-        .dropDuplicates()
     )
 
 
@@ -85,10 +91,11 @@ def overlapping_rule_pairs(rules: DataFrame, bits: int = 16) -> DataFrame:
     so each rule's start is looked up in the block index of all rules
     (an equi-join on the block plus a range check), as for events.
     Output ``start_a, end_a, start_b, end_b`` with ``a`` the rule with the
-    smaller start (ties: smaller end).
+    smaller start (ties: smaller end).  ``rid`` tells the rules apart, also
+    those with equal ranges.
     """
     keyed = rules.where(F.col("start_ip") <= F.col("end_ip")).select(
-        "start_ip", "end_ip", F.xxhash64("start_ip", "end_ip", "country", "province", "city").alias("rid")
+        "start_ip", "end_ip", "rid"
     )
     points = keyed.select(
         F.shiftright("start_ip", bits).alias("bucket"),
@@ -126,9 +133,9 @@ def overlapping_rule_pairs(rules: DataFrame, bits: int = 16) -> DataFrame:
 
 
 def read_ip_rules(lines: DataFrame) -> DataFrame:
-    """Parse the export and fail if two distinct rules overlap."""
+    """Parse the export and fail if two different rule lines overlap."""
     rules = parse_ip_rules(lines)
-    clash = overlapping_rule_pairs(rules).limit(1).collect()
+    clash = overlapping_rule_pairs(_numbered_rules(lines).where("copy = 1")).limit(1).collect()
     if clash:
         r = clash[0]
         raise OverlappingRulesError(
@@ -144,7 +151,7 @@ def validate_ip_rules(lines: DataFrame) -> DataFrame:
         "line",
         *[F.lit(None).cast("bigint").alias(c) for c in ("start_a", "end_a", "start_b", "end_b")],
     )
-    overlaps = overlapping_rule_pairs(parse_ip_rules(lines)).select(
+    overlaps = overlapping_rule_pairs(_numbered_rules(lines)).select(
         F.lit("overlap").alias("problem"),
         F.lit(None).cast("string").alias("line"),
         "start_a",

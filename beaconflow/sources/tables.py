@@ -91,7 +91,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows; existing files are untouched."""
-        self._writer(self._conform(name, df), name).mode("append").parquet(self.path(name))
+        self._writer(self._layout(name, self._conform(name, df)), name).mode("append").parquet(self.path(name))
 
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write rows to this run's staging folder and read them back."""
@@ -150,8 +150,10 @@ class TableStore:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
     def _layout(self, name: str, df: DataFrame) -> DataFrame:
-        """Spread rows over writers by range of (partition, leading key).
+        """Spread rows over writers by range of (partition, time or leading key).
 
+        Events are ordered by time, so a visitor with many events is written by
+        many tasks.
         A big day is split across many tasks and small days share one, so
         file sizes track the data instead of the number of days.
         """
@@ -159,7 +161,8 @@ class TableStore:
         if col is None:
             return df
         n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        second = [c for c in self.schema(name).fieldNames() if c != col][:1]
+        names = self.schema(name).fieldNames()
+        second = ["access_time"] if "access_time" in names else [c for c in names if c != col][:1]
         order: list[Column] = [F.col(col)] + [F.col(c) for c in second]
         return df.repartitionByRange(n, *order)
 

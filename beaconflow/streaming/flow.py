@@ -28,7 +28,8 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -127,7 +128,10 @@ def flow_changes(events: DataFrame) -> DataFrame:
 def apply_changes(store: TableStore, changes: DataFrame, batch_id: int) -> DataFrame | None:
     """Add one batch's changes to the totals; returns the updated groups.
 
-    Returns ``None`` when every touched day already holds this batch.
+    A batch that runs again after a failure finds days that already hold it.
+    Their totals stay as they are but are returned too, because whatever is
+    published from them may not have been written the first time.  Returns
+    ``None`` for a batch without changes.
     """
     store.register(TOTALS_TABLE, TOTALS_SCHEMA, "day")
     store.create(TOTALS_TABLE)
@@ -140,8 +144,10 @@ def apply_changes(store: TableStore, changes: DataFrame, batch_id: int) -> DataF
     current = store.read(TOTALS_TABLE).where(F.col("day").isin(touched))
     done = {r[0] for r in current.groupBy("day").agg(F.max("last_batch").alias("b")).where(F.col("b") >= batch_id).collect()}
     todo = [d for d in touched if d not in done]
+    groups = summed.select(*GROUP)
+    again = store.stage(current.where(F.col("day").isin(list(done))).join(groups, GROUP, "left_semi").select(*GROUP, *MEASURES), "flow-again")
     if not todo:
-        return None
+        return again
     cur = current.where(F.col("day").isin(todo))
     add = summed.where(F.col("day").isin(todo))
     joined = cur.alias("c").join(add.alias("a"), GROUP, "full")
@@ -152,7 +158,7 @@ def apply_changes(store: TableStore, changes: DataFrame, batch_id: int) -> DataF
     )
     staged = store.stage(totals, "flow-totals")
     store.replace_partitions(TOTALS_TABLE, staged, todo)
-    return staged.join(add.select(*GROUP), GROUP, "left_semi").select(*GROUP, *MEASURES)
+    return staged.join(groups, GROUP, "left_semi").select(*GROUP, *MEASURES).unionByName(again)
 
 
 def read_totals(store: TableStore) -> DataFrame:
@@ -161,6 +167,17 @@ def read_totals(store: TableStore) -> DataFrame:
     return store.read(TOTALS_TABLE).select(*GROUP, *MEASURES)
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stream has used this checkpoint before."""
+    try:
+        spark.read.text(f"{checkpoint.rstrip('/')}/metadata")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def start_location_flow(
     events: DataFrame,
     store: TableStore,
@@ -168,7 +185,14 @@ def start_location_flow(
     on_update: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
 ):
-    """Start the streaming totals; ``on_update(changed_groups, batch_id)`` runs per batch."""
+    """Start the streaming totals; ``on_update(changed_groups, batch_id)`` runs per batch.
+
+    Totals and checkpoint belong together: batch numbers start again with a
+    new checkpoint, so existing totals would take new batches for old ones.
+    That combination raises ``ValueError``.
+    """
+    if not has_started(store.spark, checkpoint) and not read_totals(store).isEmpty():
+        raise ValueError(f"{store.root} already holds totals, but {checkpoint} is a new checkpoint")
     changes = flow_changes(events)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:

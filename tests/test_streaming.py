@@ -87,7 +87,8 @@ def test_replayed_batch_is_not_counted_twice(spark):
         "day date, country string, province string, city string, nu long, uv long, pv long, sn long, bounce_sessions long",
     )
     flow.apply_changes(store, changes, 0)
-    assert flow.apply_changes(store, changes, 0) is None
+    again = flow.apply_changes(store, changes, 0).first()
+    assert (again.nu, again.uv, again.bounce_sessions) == (1, 1, 1)
     flow.apply_changes(store, changes, 1)
     r = flow.read_totals(store).first()
     assert (r.nu, r.uv, r.bounce_sessions) == (2, 2, 2)
