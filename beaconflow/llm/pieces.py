@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from beaconflow.llm.slices import by_size
 from beaconflow.llm.staging import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -125,7 +126,8 @@ def encode_pieces(text: Column, model: str | None = None) -> Column:
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(path)
         for texts in batches:
-            yield pd.Series([None if t is None else codec.encode(t) for t in texts], dtype=object)
+            for part in by_size(texts):
+                yield pd.Series([None if t is None else codec.encode(t) for t in part], dtype=object)
 
     return run(text)
 
