@@ -24,7 +24,7 @@ from beaconflow.llm.slices import by_size
 from beaconflow.llm.staging import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED = 300_000  # encoded words that a task keeps
+REMEMBERED = 100_000  # encoded words that a task keeps
 
 
 class PieceCodec:
@@ -146,12 +146,24 @@ def decode_pieces(ids: Column, model: str | None = None) -> Column:
 
 
 def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``(doc_id, pieces, n_pieces, lossless)`` for every row; ``lossless`` compares the decoded text."""
-    with_ids = docs.select("doc_id", "text", encode_pieces(F.col("text"), model).alias("pieces"))
-    return with_ids.select(
-        "doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
-        decode_pieces(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    """``(doc_id, pieces, n_pieces, lossless)`` for every row; ``lossless`` compares the decoded text.
+
+    One function encodes and decodes, so that a task needs one Python process
+    and one vocabulary.  Null texts have null pieces and count as lossless.
+    """
+    path = model or default_model()
+
+    @F.pandas_udf("pieces array<int>, lossless boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(path)
+        for texts in batches:
+            for part in by_size(texts):
+                ids = [None if t is None else codec.encode(t) for t in part]
+                same = [i is None or codec.decode(i) == t for i, t in zip(ids, part, strict=True)]
+                yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "lossless": same})
+
+    rows = docs.select("doc_id", run(F.col("text")).alias("r")).select("doc_id", "r.*")
+    return rows.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), "lossless")
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

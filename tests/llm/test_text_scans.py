@@ -118,4 +118,6 @@ def test_pieces_round_trip(spark):
     texts = ["", " ", "Hello  world\n\t", "▁ literal ▁▁", "é 漢字 🎉 \x00  ", "x" * 3_000, None]
     rows = pieces.encoded(docs(spark, texts)).collect()
     assert len(rows) == len(texts) and all(r["lossless"] for r in rows)
+    back = docs(spark, texts).select("text", pieces.decode_pieces(pieces.encode_pieces(F.col("text"))).alias("back"))
+    assert all(r["text"] == r["back"] for r in back.collect())
     assert os.path.exists(pieces.default_model())
