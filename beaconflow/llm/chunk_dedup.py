@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 MEAN_CHUNK = 24  # characters between borders, on average
 APART = 8  # a border this close behind another one is none
@@ -73,7 +73,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     do not count.  Null and empty texts and rows without a doc_id have no
     passages; an empty table gives an empty result.
     """
-    chunks = docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(
+    chunks = small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(
         _chunker, "doc_id long, start int, end int, words int, digest long"
     )
     same = Window.partitionBy("digest")

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 # Each mask selects five of eight words.
 MASKS = ("11010011", "11001101", "10111001", "10101011", "11100101")
@@ -128,7 +128,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> Da
     smallest id.  Documents without a passage give no row; repeated documents
     repeat theirs.
     """
-    found = None
+    found, docs = None, small_batches(docs)
     for items in benchmark_blocks(benchmark):
         part = docs.select("doc_id", F.explode(leak_column(F.col("text"), items, min_words)).alias("leak")).select("doc_id", "leak.*")
         found = part if found is None else found.unionByName(part)
@@ -137,6 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> Da
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
+    docs = small_batches(docs)
     for items in benchmark_blocks(benchmark):
         docs = docs.where(F.size(leak_column(F.col("text"), items, min_words)) == 0)
     return docs

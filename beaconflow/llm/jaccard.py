@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from beaconflow.llm.components import connected_components
 from beaconflow.llm.shingles import shingle_sets
-from beaconflow.llm.staging import read_table, skew_join, staged
+from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 
 RARITY_BITS = 18  # shingle counts are kept in 2**18 hash buckets
 PARTS = 256  # parts of the hash range whose sizes the second suffix filter compares
@@ -50,7 +50,7 @@ def jaccard_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     a null doc_id take part and keep the null.  An empty table gives an empty
     result, and other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
+    docs = small_batches(docs).select("doc_id", "text")
     seen = staged(docs.mapInPandas(_profiler(width), "doc_id long, n int, node long, parts binary, bucket int, hits long"), "profile")
     profile = seen.where("bucket is null").select("doc_id", "n", "node", "parts")
     order = _rarity(seen)

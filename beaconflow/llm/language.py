@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table, skew_join
+from beaconflow.llm.staging import read_table, skew_join, small_batches
 from beaconflow.operators.joins import broadcast_if_small
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -51,7 +51,7 @@ def fit_trigrams(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES, ma
         k, bucket = np.nonzero(hits)
         yield pd.DataFrame({"k": k, "bucket": bucket, "n": hits[k, bucket]})
 
-    rows = labelled.where(F.col("lang").isin(*languages)).select("doc_id", "text", "lang")
+    rows = small_batches(labelled).where(F.col("lang").isin(*languages)).select("doc_id", "text", "lang")
     share = F.lit(rows.count())
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.greatest(share, F.lit(1))) < max_rows)
     counts = sample.mapInPandas(count, "k int, bucket int, n long").groupBy("k", "bucket").agg(F.sum("n").alias("n")).toPandas()

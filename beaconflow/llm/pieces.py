@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from beaconflow.llm.slices import by_size
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 REMEMBERED = 300_000  # encoded words that a task keeps
@@ -46,7 +47,7 @@ class PieceCodec:
         # A text can be cut before a space, and around line ends, if no piece spans the cut.
         whole = any(SPACE in p.lstrip(SPACE) or (len(p) > 1 and "\n" in p) for p, _ in used)
         self.unit = re.compile(r"(?s).+" if whole else rf"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # the ids of a unit as 32-bit integers
 
     @classmethod
     def load(cls, path: str) -> PieceCodec:
@@ -56,7 +57,7 @@ class PieceCodec:
         pieces = [None if special[i] else (model.id_to_piece(i), model.get_score(i)) for i in range(n)]
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
-    def best(self, unit: str) -> tuple[int, ...]:
+    def best(self, unit: str) -> bytes:
         """The ids of the best segmentation; of equal ones, the one with the longer last piece."""
         n = len(unit)
         score = [0.0] + [None] * n
@@ -81,7 +82,8 @@ class PieceCodec:
             start, piece = back[n]
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in reversed(self._bytes(unit[start:n]))]
             n = start
-        return tuple(reversed(ids))
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     @staticmethod
     def _bytes(char: str) -> bytes:
@@ -89,11 +91,11 @@ class PieceCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """Piece ids; the text gets a leading space, as the vocabulary expects."""
-        out: list[int] = []
+        out: list[bytes] = []
         # The stand-in for spaces is itself a character: where a text holds it, it goes through bytes.
         for k, part in enumerate(text.split(SPACE)):
             if k:
-                out += [self.byte_ids[b] for b in SPACE.encode()]
+                out.append(array("i", [self.byte_ids[b] for b in SPACE.encode()]).tobytes())
             for unit in self.unit.findall((" " + part if not k else part).replace(" ", SPACE)):
                 ids = self.known.get(unit)
                 if ids is None:
@@ -102,11 +104,11 @@ class PieceCodec:
                     ids = self.best(unit)
                     if len(unit) <= 64:
                         self.known[unit] = ids
-                out += ids
-        return np.array(out, np.int32)
+                out.append(ids)
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids) -> str:
-        return b"".join([self.raw[i] for i in ids])[1:].decode()
+        return b"".join([self.raw[i] for i in np.asarray(ids).tolist()])[1:].decode()
 
 
 @lru_cache(maxsize=2)
@@ -162,7 +164,7 @@ def encoded(docs: DataFrame, model: str | None = None) -> DataFrame:
                 same = [i is None or codec.decode(i) == t for i, t in zip(ids, part, strict=True)]
                 yield pd.DataFrame({"pieces": pd.Series(ids, dtype=object), "lossless": same})
 
-    rows = docs.select("doc_id", run(F.col("text")).alias("r")).select("doc_id", "r.*")
+    rows = small_batches(docs).select("doc_id", run(F.col("text")).alias("r")).select("doc_id", "r.*")
     return rows.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), "lossless")
 
 

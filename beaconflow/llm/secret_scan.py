@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 # Credential forms: kind, pattern, the group that must be long enough, its least length.
 _FORMS = (
@@ -107,7 +107,7 @@ def without_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame
 
     All rows and columns stay; texts without secrets are returned unchanged.
     """
-    found = docs.select(F.struct("*").alias("doc"), secret_spans(F.col("text"), vocabulary).alias("spans"))
+    found = small_batches(docs).select(F.struct("*").alias("doc"), secret_spans(F.col("text"), vocabulary).alias("spans"))
     clean = found.select("doc", masked("doc.text", "spans").alias("clean"), (F.size("spans") > 0).alias("hit"))
     new = {"text": F.col("clean"), "n_chars": F.when(F.col("hit"), F.length("clean").cast("long")).otherwise(F.col("doc.n_chars"))}
     return clean.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
@@ -119,7 +119,7 @@ def scan_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     Spans are written ``kind:start:end`` and joined by commas; the digest
     covers those of the credential forms only.  Null texts count as empty.
     """
-    found = docs.select("doc_id", secret_spans(F.col("text"), vocabulary).alias("spans"))
+    found = small_batches(docs).select("doc_id", secret_spans(F.col("text"), vocabulary).alias("spans"))
 
     def joined(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

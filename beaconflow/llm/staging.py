@@ -11,12 +11,26 @@ from beaconflow.sources.workdir import new_run_dir
 # there are fewer than HOT_PART such keys, so their list has a fixed bound.
 HOT_PART = 200
 SALTS = 64
+BATCH_ROWS = 1_000
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """``docs`` as it is, after limiting the session's Arrow batches to ``BATCH_ROWS`` rows.
+
+    A batch is held several times over, by the JVM and by each Python worker of
+    a task.  Spark's default of 10,000 rows suits numbers, not whole texts.  A
+    smaller limit that the session already has is kept.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def staged(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

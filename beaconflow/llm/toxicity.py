@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.llm.slices import by_size
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 BUCKETS = 1 << 20
 PREFIXES = (4, 5, 6, 7)  # then the whole word
@@ -195,5 +195,5 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     share = F.lit(max(usable.count(), 1))
     sample = usable.where(F.pmod(F.xxhash64("doc_id"), share) < FIT_ROWS)
     model = fit_toxicity(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("t"))
+    scored = small_batches(docs).select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("t"))
     return scored.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.passages")

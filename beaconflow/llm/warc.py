@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table
+from beaconflow.llm.staging import read_table, small_batches
 
 RECORDS = "array<struct<type:string,record_id:string,headers:string,block:string>>"
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>", re.S | re.I)
@@ -95,7 +95,7 @@ def derivative_records(responses: DataFrame) -> DataFrame:
 
     address = F.coalesce("url", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
     source = F.struct("response_id", address.alias("url"), "date", F.coalesce("html", F.lit("")).alias("html"))
-    rows = responses.select("page_id", F.col("response_id").alias("refers_to"), F.explode(derive(source)).alias("r"))
+    rows = small_batches(responses).select("page_id", F.col("response_id").alias("refers_to"), F.explode(derive(source)).alias("r"))
     return rows.select("page_id", "refers_to", "r.*")
 
 
