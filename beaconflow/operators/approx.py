@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,24 @@ def daily_uv_sketches(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     )
 
 
+def uv_over_range(sketches: DataFrame, spans: Sequence[tuple[str, str]]) -> DataFrame:
+    """Approximate distinct visitors per platform, and over ``all``, for spans of days.
+
+    ``sketches`` comes from ``daily_uv_sketches``; the events are not read
+    again.  Both ends of a span are inclusive, and spans may overlap.  A span
+    without events has no row.
+    """
+    each = F.array(*[F.struct(F.to_date(F.lit(a)).alias("from_day"), F.to_date(F.lit(b)).alias("to_day")) for a, b in spans])
+    inside = F.filter(each, lambda s: F.col("day").between(s["from_day"], s["to_day"]))
+    named = (
+        sketches.select("platform", "uid_sketch", F.explode(inside).alias("s"))
+        .select("s.*", F.explode(F.array("platform", F.lit(ALL))).alias("platform"), "uid_sketch")
+    )
+    return named.groupBy("from_day", "to_day", "platform").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("uid_sketch")).cast("double").alias("uv_estimate")
+    )
+
+
 def approx_daily_uv(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct visitors per (day, platform) and (day, ``all``).
 

@@ -139,21 +139,20 @@ def sessionized_user_stats(
 ) -> DataFrame:
     """Daily users, first-time users, rebuilt sessions and views per session.
 
-    New users come from each visitor's first event(s): events are matched
-    to the per-visitor first time on (uid, access_time), a key that even
-    the busiest visitor spreads over, so no visitor's history meets in
-    one task.  A tie between platforms at the first time counts for each.
+    New users come from each visitor's first event(s): the first time per
+    (visitor, day, platform) is taken with map-side combine, and only those
+    few rows are compared per visitor.  A tie between platforms at the first
+    time counts for each.
     """
     sessions = assign_gap_sessions(events, timeout_ms, chunk_ms)
     ev = report_events(sessions, extra=["session_start"])
     key = F.when(F.col("session_start").isNotNull(), F.concat_ws("#", "uid", F.col("session_start").cast("string")))
     counts = traffic_counts(ev, ["day"], platform_sets(), session_key=key)
-    firsts = events.groupBy("uid").agg(F.min("access_time").alias("access_time"))
+    seen = report_events(events).where("uid is not null").groupBy("uid", "day", "platform").agg(F.min("access_time").alias("seen"))
     first_events = (
-        report_events(events)
-        .join(firsts, ["uid", "access_time"], "left_semi")
+        seen.withColumn("first", F.min("seen").over(Window.partitionBy("uid")))
+        .where("seen = first")
         .select("day", "platform", "uid")
-        .distinct()
     )
     per_platform = first_events.groupBy("day", "platform").agg(F.count(F.lit(1)).alias("new_users"))
     per_day = (

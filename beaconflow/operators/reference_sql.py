@@ -213,6 +213,32 @@ SELECT uid, access_time, event_name,
 FROM n
 """
 
+RETENTION_REPORT_SQL = """
+WITH seen AS (
+  SELECT DISTINCT uid, CAST(make_timestamp(access_time * 1000) AS DATE) AS day FROM event_store WHERE uid IS NOT NULL),
+cohorts AS (SELECT uid, MIN(day) AS cohort_day FROM seen GROUP BY uid),
+sizes AS (SELECT cohort_day, COUNT(*) AS cohort_users FROM cohorts GROUP BY cohort_day)
+SELECT cohort_day, CAST(day - cohort_day AS INT) AS days_after, cohort_users, COUNT(*) AS active_users,
+       COUNT(*) / cohort_users AS retention
+FROM seen JOIN cohorts USING (uid) JOIN sizes USING (cohort_day)
+GROUP BY cohort_day, day, cohort_users
+"""
+
+CART_CONVERSION_REPORT_SQL = """
+WITH used AS (
+  SELECT CAST(make_timestamp(access_time * 1000) AS DATE) AS day, CAST(product_id AS BIGINT) AS product_id,
+         sid, event_name, access_time
+  FROM event_store
+  WHERE event_name IN ('e_bp', 'e_ad') AND sid IS NOT NULL AND regexp_full_match(product_id, '[0-9]+')),
+views AS (SELECT day, product_id, sid, MIN(access_time) AS t FROM used WHERE event_name = 'e_bp' GROUP BY ALL),
+carts AS (SELECT day, product_id, sid, MAX(access_time) AS t FROM used WHERE event_name = 'e_ad' GROUP BY ALL)
+SELECT day, product_id, COUNT(v.t) AS view_sessions, COUNT(c.t) AS cart_sessions,
+       COUNT(*) FILTER (WHERE c.t >= v.t) AS converted_sessions,
+       CASE WHEN COUNT(v.t) > 0 THEN COUNT(*) FILTER (WHERE c.t >= v.t) / COUNT(v.t) END AS conversion
+FROM views v FULL JOIN carts c USING (day, product_id, sid)
+GROUP BY day, product_id
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_views": PRODUCT_VIEWS_SQL,
@@ -232,4 +258,6 @@ REFERENCE_SQL = {
     "dedup_events": DEDUP_EVENTS_SQL,
     "mark_first_visits": MARK_FIRST_VISITS_SQL,
     "sessionize_events": SESSIONIZE_EVENTS_SQL,
+    "retention_report": RETENTION_REPORT_SQL,
+    "cart_conversion_report": CART_CONVERSION_REPORT_SQL,
 }

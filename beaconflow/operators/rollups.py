@@ -1,8 +1,9 @@
 """Exact traffic counts over grouping sets, without skewed keys.
 
 Users, sessions and bounces are not additive, so every grouping set is
-counted on its own.  Each event is expanded once per grouping set and once
-per kind of key (its visitor, its session), then counted per
+counted on its own.  Events are first added up at the finest level; each of
+those few rows is expanded once per grouping set and once per kind of key
+(its visitor, its session), then counted per
 ``(group, kind, key)`` with map-side partial aggregation, and finally per
 group.  No step groups by a whole place or platform before that partial
 aggregation, so a visitor or session holding a third of the rows is
@@ -81,9 +82,11 @@ def traffic_counts(
     session with exactly one event inside the group.
     """
     sk = F.col("sid") if session_key is None else session_key
-    base = ev.select(*ev.columns, sk.alias("_session"))
-    expanded = expand_sets(base, fixed, sets)
     group = list(fixed) + list(sets[0].keys())
+    base = ev.withColumn("_session", sk).groupBy(*group, "uid", "_session").agg(
+        F.count(F.lit(1)).alias("_events"), F.sum("_launch").alias("_launch"), F.sum("_view").alias("_view")
+    )
+    expanded = expand_sets(base, fixed, sets)
     keyed = expanded.select(
         *group,
         F.explode(
@@ -92,12 +95,13 @@ def traffic_counts(
                 F.struct(F.lit("s").alias("kind"), F.col("_session").cast("string").alias("key")),
             )
         ).alias("_k"),
+        "_events",
         "_launch",
         "_view",
-    ).select(*group, "_k.kind", "_k.key", "_launch", "_view")
+    ).select(*group, "_k.kind", "_k.key", "_events", "_launch", "_view")
     keyed = keyed.where((F.col("kind") == "u") | F.col("key").isNotNull())
     per_key = keyed.groupBy(*group, "kind", "key").agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("_events").alias("n"),
         F.sum("_launch").alias("nl"),
         F.sum("_view").alias("nv"),
     )

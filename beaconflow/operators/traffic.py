@@ -82,7 +82,7 @@ def event_stats(events: DataFrame) -> DataFrame:
         {"platform": F.lit(ALL), "event_name": F.col("event_name")},
         {"platform": F.lit(ALL), "event_name": F.lit(ALL)},
     ]
-    x = expand_sets(ev.select("day", "platform", "event_name"), ["day"], sets)
-    return x.groupBy("day", "platform", "event_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("event_count")
+    counted = ev.groupBy("day", "platform", "event_name").agg(F.count(F.lit(1)).alias("n"))
+    return expand_sets(counted, ["day"], sets).groupBy("day", "platform", "event_name").agg(
+        F.sum("n").cast("bigint").alias("event_count")
     )

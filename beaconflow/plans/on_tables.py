@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.functions.console import print_rows
-from beaconflow.operators import approx, dimensions, events, parse, products, rebuild, sessions, traffic
+from beaconflow.operators import approx, behaviour, dimensions, events, parse, products, rebuild, sessions, traffic
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events
 from beaconflow.plans import etl, nightly, reports
@@ -201,6 +201,27 @@ def approx_daily_uv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_daily_uv(store_events(spark, tables_dir))
 
 
+UV_SPANS = [("2026-03-02", "2026-03-08"), ("2026-03-06", "2026-03-19"), ("2026-03-02", "2026-03-29")]
+
+
+def uv_over_range(spark: SparkSession, tables_dir: str, spans: list[tuple[str, str]] = UV_SPANS) -> DataFrame:
+    """Visitors over spans of days, from stored daily sketches; storing a day again replaces its sketches."""
+    store = TableStore(spark, new_run_dir(spark, "uv-sketches"))
+    sketches = store.stage(approx.daily_uv_sketches(store_events(spark, tables_dir)), "new-sketches")
+    store.register("daily_uv_sketches", sketches.schema, "day")
+    store.create("daily_uv_sketches")
+    store.replace_partitions("daily_uv_sketches", sketches, [r[0] for r in sketches.select("day").distinct().collect()])
+    return approx.uv_over_range(store.read("daily_uv_sketches"), spans)
+
+
+def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.retention_report(store_events(spark, tables_dir))
+
+
+def cart_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return behaviour.cart_conversion_report(store_events(spark, tables_dir))
+
+
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_session_duration_quantiles(session_metrics(spark, tables_dir))
 

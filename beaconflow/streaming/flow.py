@@ -7,6 +7,8 @@ the state is kept per visitor and per session instead:
 
 * rows are keyed by ``(kind, day, country, id)`` where ``kind`` is ``u``
   (id = uid) or ``s`` (id = sid);
+* events of one key and place are first added up inside each Arrow batch, so
+  a busy visitor reaches the state as a few rows;
 * each key's state is its event count per (province, city) of that day
   and country, a handful of entries even for the busiest visitor;
 * from the old and new counts the key emits exact *changes* for every
@@ -52,8 +54,18 @@ DELTA_SCHEMA = (
 STATE_SCHEMA = "provinces array<string>, cities array<string>, counts array<long>"
 
 
+KEYED = ["kind", "day", "country", "id", "province", "city"]
+COUNTS = ["events", "_launch", "_view"]
+
+
+def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per key and place of each batch, with its events, launches and views added up."""
+    for rows in batches:
+        yield rows.groupby(KEYED, as_index=False, sort=False, dropna=False)[COUNTS].sum()
+
+
 def flow_keys(events: DataFrame) -> DataFrame:
-    """Each event twice: once under its visitor, once under its session (if any)."""
+    """Each event under its visitor and under its session (if any), added up per key and place."""
     ev = report_events(events)
     keyed = ev.select(
         "day",
@@ -68,8 +80,9 @@ def flow_keys(events: DataFrame) -> DataFrame:
                 F.struct(F.lit("s").alias("kind"), F.col("sid").alias("id")),
             )
         ).alias("_k"),
-    ).select("_k.kind", "day", "country", "_k.id", "province", "city", "_launch", "_view")
-    return keyed.where(F.col("id").isNotNull())
+    ).select("_k.kind", "day", "country", "_k.id", "province", "city", F.lit(1).alias("events"), "_launch", "_view")
+    schema = "kind string, day date, country string, id string, province string, city string, events long, _launch long, _view long"
+    return keyed.where(F.col("id").isNotNull()).mapInPandas(combined, schema)
 
 
 def _levels(province: str, city: str) -> list[tuple[str, str]]:
@@ -85,9 +98,9 @@ def key_changes(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
         old = {(p, c): int(n) for p, c, n in zip(provinces, cities, counts)}
     batch: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
     for pdf in pdfs:
-        for p, c, nl, nv in zip(pdf["province"], pdf["city"], pdf["_launch"], pdf["_view"]):
+        for p, c, n, nl, nv in zip(pdf["province"], pdf["city"], pdf["events"], pdf["_launch"], pdf["_view"]):
             acc = batch[(p, c)]
-            acc[0] += 1
+            acc[0] += int(n)
             acc[1] += int(nl)
             acc[2] += int(nv)
     new = dict(old)

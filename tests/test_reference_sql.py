@@ -18,6 +18,8 @@ CASES = {
     "mark_first_visits": on_tables.mark_first_visits,
     "sessionize_events": on_tables.sessionize_events,
     "dedup_events": on_tables.dedup,
+    "retention_report": on_tables.retention_report,
+    "cart_conversion_report": on_tables.cart_conversion_report,
 }
 
 
