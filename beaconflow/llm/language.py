@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table, skew_join, small_batches
+from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 from beaconflow.operators.joins import broadcast_if_small
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -94,10 +94,13 @@ def _posterior(scores: Column) -> Column:
 
 
 def host_priors(seen: DataFrame, languages: tuple[str, ...]) -> DataFrame:
-    """``(host, prior)`` from ``seen(host, domain, scores)``: expected counts, smoothed from the top down."""
+    """``(host, prior)`` from ``seen(host, domain, scores)``: expected counts, smoothed from the top down.
+
+    The counts are written once, as several steps need them and scoring texts is the costly part.
+    """
     p = seen.select("host", "domain", _posterior(F.col("scores")).alias("p"))
     sums = [F.sum(F.get("p", F.lit(k))).alias(f"s{k}") for k in range(len(languages))]
-    hosts = p.groupBy("host", "domain").agg(*sums)
+    hosts = staged(p.groupBy("host", "domain").agg(*sums), "hosts")
     ks = range(len(languages))
     top = hosts.agg(*[F.sum(f"s{k}") for k in ks]).first()
     total = sum(x or 0.0 for x in top)
