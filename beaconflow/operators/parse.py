@@ -261,3 +261,26 @@ def straggler_counts(classified: DataFrame) -> DataFrame:
             F.col("lines").cast("bigint"),
         )
     )
+
+
+def late_line_report(lines: DataFrame, topic: DataFrame, allowed_s: float = 3600) -> DataFrame:
+    """Per event day: accepted lines and messages, how many came late, and how late.
+
+    A line is late when its log directory is of a later day than its own time,
+    and a message when it reached the topic more than ``allowed_s`` seconds
+    after it.  Early ones are not late.
+    """
+    day, accepted = utc_day(F.col("_access_time")).alias("day"), F.col("reason").isNull()
+    days_late = F.datediff("log_day", day)
+    logs = classify_lines(lines).where(accepted).select(day, F.when(days_late > 0, days_late).alias("late"))
+    logs = logs.groupBy("day").agg(
+        F.count("*").alias("log_lines"), F.count("late").alias("late_log_lines"),
+        F.avg("late").alias("avg_days_late"), F.max("late").alias("max_days_late"),
+    )
+    micros = F.unix_micros("kafka_time") - F.col("_access_time") * 1000
+    messages = classify_lines(topic).where(accepted).select(day, F.when(micros > allowed_s * 1_000_000, micros / 1_000_000).alias("late"))
+    messages = messages.groupBy("day").agg(
+        F.count("*").alias("topic_lines"), F.count("late").alias("late_topic_lines"),
+        F.avg("late").alias("avg_delay_s"), F.max("late").alias("max_delay_s"),
+    )
+    return logs.join(messages, "day", "full").fillna(0, ["log_lines", "late_log_lines", "topic_lines", "late_topic_lines"])

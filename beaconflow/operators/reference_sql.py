@@ -239,6 +239,38 @@ FROM views v FULL JOIN carts c USING (day, product_id, sid)
 GROUP BY day, product_id
 """
 
+PAGE_REPORT_SQL = """
+WITH views AS (
+  SELECT CAST(make_timestamp(access_time * 1000) AS DATE) AS day, params['url'] AS url, uid, sid, access_time, line_hash
+  FROM event_store WHERE event_name IN ('e_pv', 'e_bp') AND TRIM(params['url']) <> ''),
+placed AS (
+  SELECT *, ROW_NUMBER() OVER w AS place, LEAD(access_time) OVER w AS next
+  FROM views WINDOW w AS (PARTITION BY day, sid ORDER BY access_time, line_hash, url))
+SELECT day, url, COUNT(*) AS views, COUNT(DISTINCT uid) AS visitors,
+       COUNT(*) FILTER (WHERE sid IS NOT NULL AND place = 1) AS entries,
+       COUNT(*) FILTER (WHERE sid IS NOT NULL AND next IS NULL) AS exits,
+       AVG(next - access_time) FILTER (WHERE sid IS NOT NULL) / 1000 AS avg_seconds
+FROM placed GROUP BY day, url
+"""
+
+SEARCH_REPORT_SQL = """
+WITH used AS (
+  SELECT CAST(make_timestamp(access_time * 1000) AS DATE) AS day, uid, sid, access_time AS t, event_name,
+         LOWER(TRIM(params['kw'])) AS keyword
+  FROM event_store),
+searches AS (SELECT day, uid, sid, t, keyword FROM used WHERE event_name = 'e_s' AND keyword <> ''),
+moments AS (SELECT DISTINCT day, sid, t FROM searches WHERE sid IS NOT NULL),
+led AS (
+  SELECT m.day, m.sid, m.t, COUNT(*) FILTER (WHERE event_name = 'e_bp') > 0 AS view, COUNT(*) FILTER (WHERE event_name = 'e_ad') > 0 AS cart
+  FROM (SELECT * FROM used WHERE event_name IN ('e_bp', 'e_ad')) e
+  ASOF JOIN moments m ON e.day = m.day AND e.sid = m.sid AND e.t >= m.t
+  GROUP BY m.day, m.sid, m.t)
+SELECT s.day, keyword, COUNT(*) AS searches, COUNT(DISTINCT uid) AS visitors,
+       COUNT(*) FILTER (WHERE view) AS view_searches, COUNT(*) FILTER (WHERE cart) AS cart_searches
+FROM searches s LEFT JOIN led USING (day, sid, t)
+GROUP BY s.day, keyword
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_views": PRODUCT_VIEWS_SQL,
@@ -260,4 +292,6 @@ REFERENCE_SQL = {
     "sessionize_events": SESSIONIZE_EVENTS_SQL,
     "retention_report": RETENTION_REPORT_SQL,
     "cart_conversion_report": CART_CONVERSION_REPORT_SQL,
+    "page_report": PAGE_REPORT_SQL,
+    "search_report": SEARCH_REPORT_SQL,
 }

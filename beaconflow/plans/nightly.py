@@ -40,6 +40,23 @@ def upsert_location_flow(store: TableStore, topic: DataFrame, rules: DataFrame)
     return store.read("stats_location_flow")
 
 
+def reconcile_live_flow(store: TableStore) -> DataFrame:
+    """Replace the live totals of every day that the event store holds by exact ones.
+
+    The live flow counts redelivered messages twice and misses undelivered ones;
+    the logs settle both.  Days without live totals or without events stay as
+    they are, and a rerun gives the same table.
+    """
+    live = store.read("stats_location_flow").select(F.col("date_id").alias("id")).distinct()
+    live = store.read("dimension_date").join(live, "id", "left_semi")
+    events = store.read("event_store")
+    known = live.select("id", F.col("calendar").alias("day")).join(events.select("day").distinct(), "day").collect()
+    if known:
+        exact = store.stage(flow_rows(store, events.where(F.col("day").isin([r["day"] for r in known]))), "exact-flow")
+        store.replace_partitions("stats_location_flow", exact, [r["id"] for r in known])
+    return store.read("stats_location_flow")
+
+
 def latest_day(df: DataFrame, col: str) -> _dt.date:
     """The greatest value of a date column (one scalar)."""
     v = df.agg(F.max(col)).first()[0]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.functions.console import print_rows
-from beaconflow.operators import approx, behaviour, dimensions, events, parse, products, rebuild, sessions, traffic
+from beaconflow.operators import approx, behaviour, dimensions, events, pages, parse, products, rebuild, sessions, traffic
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events
 from beaconflow.plans import etl, nightly, reports
@@ -222,6 +222,18 @@ def cart_conversion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.cart_conversion_report(store_events(spark, tables_dir))
 
 
+def page_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_report(store_events(spark, tables_dir))
+
+
+def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.search_report(store_events(spark, tables_dir))
+
+
+def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse.late_line_report(table(spark, tables_dir, "beacon_lines"), table(spark, tables_dir, "beacon_topic"))
+
+
 def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_session_duration_quantiles(session_metrics(spark, tables_dir))
 
@@ -317,3 +329,10 @@ def nightly_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_location_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, tables_dir, ["dimension_date", "dimension_location", "stats_location_flow"])
     return nightly.upsert_location_flow(store, table(spark, tables_dir, "beacon_topic"), rules(spark, tables_dir))
+
+
+def reconcile_live_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all logs, then correct the live totals of the days they cover."""
+    store = new_store(spark, tables_dir, ["event_store", "dimension_date", "dimension_location", "stats_location_flow"])
+    etl.backfill_etl(store, table(spark, tables_dir, "beacon_lines"), rules(spark, tables_dir))
+    return nightly.reconcile_live_flow(store)

@@ -20,6 +20,8 @@ CASES = {
     "dedup_events": on_tables.dedup,
     "retention_report": on_tables.retention_report,
     "cart_conversion_report": on_tables.cart_conversion_report,
+    "page_report": on_tables.page_report,
+    "search_report": on_tables.search_report,
 }
 
 
