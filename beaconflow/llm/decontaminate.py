@@ -3,8 +3,8 @@
 Spaced seeds are fixed masks over a few consecutive words: only the words at
 the marked positions are hashed, so a replaced word at any other position does
 not hide a match.  Seeds shared by a document and a benchmark item give an
-alignment of the two, and the alignment is verified word by word: the best
-stretch must be long enough and agree in at least four of five words.
+alignment of the two, and the alignment is verified word by word: its longest
+stretch that agrees in at least four of five words must be long enough.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from beaconflow.llm.staging import read_table, small_batches
 
-# Each mask selects five of eight words.
-MASKS = ("11010011", "11001101", "10111001", "10101011", "11100101")
-SPAN = 8
+# Each mask selects five words.  Together they hit every stretch of eight words
+# or more that agrees in four of five, wherever the replaced words stand.
+MASKS = ("11111", "111011", "11010011")
+SHORTEST = 8  # words of the shortest item that is looked for
 BLOCK_ITEMS = 20_000  # benchmark items that one pass over the documents looks for
-MISMATCH = 4  # a replaced word outweighs four equal ones: at least 80 percent agree
+MISMATCH = 4  # a replaced word weighs as much as four equal ones: at least 80 percent agree
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 LEAKS = "array<struct<item_id:long,doc_word:int,item_word:int,n_words:int,n_equal:int>>"
@@ -41,7 +42,7 @@ class SeedIndex:
         self.items, texts = [], {}
         for item_id, text in items:
             words = tuple(_words(text))
-            if len(words) >= SPAN and texts.setdefault(words, item_id) == item_id:
+            if len(words) >= SHORTEST and texts.setdefault(words, item_id) == item_id:
                 ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
                 self.items.append((item_id, np.array(ids, np.int64)))
         flat = np.concatenate([np.append(ids, 0) for _, ids in self.items]) if self.items else np.zeros(0, np.int64)
@@ -61,15 +62,16 @@ class SeedIndex:
             at, mine = _hashed(ids, mask)
             lo, hi = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
             for k in np.flatnonzero(hi > lo):
-                for g in places[lo[k] : hi[k]]:
-                    aligned.add((int(self.owner[g]), int(at[k] - self.place[g])))
+                g = places[lo[k] : hi[k]]
+                aligned.update(zip(self.owner[g].tolist(), (at[k] - self.place[g]).tolist(), strict=True))
         best = {}
         for owner, shift in aligned:
             item_id, item = self.items[owner]
             first = max(0, -shift)
             equal = ids[shift + first : shift + len(item)] == item[first : len(ids) - shift]
-            start, end = _best_stretch(np.where(equal, 1, -MISMATCH))
-            if end - start >= min(min_words, len(item)):
+            need = min(min_words, len(item))
+            start, end = _longest_stretch(equal, need)
+            if end - start >= need:
                 hit = (item_id, shift + first + start, first + start, end - start, int(equal[start:end].sum()))
                 best[owner] = max(best.get(owner, hit), hit, key=lambda h: (h[4], -h[1]))
         return sorted(best.values())
@@ -77,7 +79,7 @@ class SeedIndex:
 
 def _hashed(ids: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every window whose selected words are all known."""
-    n = len(ids) - SPAN + 1
+    n = len(ids) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     picked = [ids[k : k + n] for k, bit in enumerate(mask) if bit == "1"]
@@ -89,12 +91,20 @@ def _hashed(ids: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     return at, keys
 
 
-def _best_stretch(scores: np.ndarray) -> tuple[int, int]:
-    """Bounds of the stretch with the largest sum."""
-    total = np.concatenate(([0], np.cumsum(scores)))
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    return int(np.argmin(total[: end + 1])), end
+def _longest_stretch(equal: np.ndarray, need: int) -> tuple[int, int]:
+    """Bounds of the longest stretch in which at least four of five words are equal.
+
+    Replaced words at its ends are left out as long as ``need`` words remain.
+    """
+    total = np.concatenate(([0], np.cumsum(np.where(equal, 1, -MISMATCH))))
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first place with no larger sum
+    end = int(np.argmax(np.arange(len(total)) - starts))
+    start = int(starts[end])
+    if end - start > need:
+        same = start + np.flatnonzero(equal[start:end])
+        end = max(int(same[-1]) + 1, start + need)
+        start = min(int(same[0]), end - need)
+    return start, end
 
 
 def leak_column(text: Column, items: list[tuple[int, str | None]], min_words: int) -> Column:

@@ -1,6 +1,7 @@
 """Secrets, licences, benchmark passages, repeats and pieces on small texts."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -78,6 +79,18 @@ def test_leaks_tolerate_replaced_words(spark):
     assert decontaminate.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_leaks_are_found_wherever_words_are_replaced():
+    # The items and their damaged copies are made up for the test.
+    for n in range(8, 21):
+        item = [f"w{k}" for k in range(n)]
+        index = decontaminate.SeedIndex([(7, " ".join(item))])
+        for gone in itertools.combinations(range(n), n // 5):
+            words = ["x"] * 3 + ["x" if k in gone else w for k, w in enumerate(item)] + ["x"] * 3
+            ((item_id, _, _, n_words, n_equal),) = index.leaks(words, 12)
+            assert item_id == 7 and n_words >= min(12, n) and n_equal * 5 >= n_words * 4
+        assert not index.leaks(item[: min(12, n) * 4 // 5 - 1] + ["x"] * n, 12)
+
+
 def test_repeats_survive_shifts(spark):
     rng = random.Random(5)
     def some(n):
