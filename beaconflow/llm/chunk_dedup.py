@@ -67,7 +67,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
 
     ``passages`` lists ``start`` and ``end`` in code points, the number of words,
     ``first_doc`` (the smallest doc_id that has the text) and ``kept``, true where
-    this document is the first.  The characters up to the first border inside a
+    this document is the first.  ``min_words`` holds for a whole repeated stretch; the
+    parts that this document keeps and those it repeats are passages of their own.
+    The characters up to the first border inside a
     passage and after the last one stay unmatched, so ``min_words`` should lie
     well below the length of the passages sought.  Repeats within one document
     do not count.  Null and empty texts and rows without a doc_id have no
@@ -81,11 +83,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     in_doc = Window.partitionBy("doc_id").orderBy("start", "end")
     broken = F.coalesce(F.col("start") > F.lag("end").over(in_doc), F.lit(True)).cast("int")
     runs = shared.select("doc_id", "start", "end", "words", "first_doc", broken.alias("broken"))
-    runs = runs.withColumn("run", F.sum("broken").over(in_doc))
-    passages = runs.groupBy("doc_id", "run").agg(
+    runs = runs.withColumn("run", F.sum("broken").over(in_doc)).withColumn("own", F.col("first_doc") == F.col("doc_id"))
+    turned = F.coalesce(F.col("own") != F.lag("own").over(in_doc), F.lit(False)).cast("int")
+    runs = runs.withColumn("turned", turned).withColumn("part", F.sum("turned").over(in_doc))
+    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run"))).where(F.col("run_words") >= min_words)
+    passages = runs.groupBy("doc_id", "run", "part").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").cast("int").alias("words"),
-        F.min("first_doc").alias("first_doc"), (F.max("first_doc") == F.col("doc_id")).alias("kept"),
-    ).where(F.col("words") >= min_words)
+        F.min("first_doc").alias("first_doc"), F.first("own").alias("kept"),
+    )
     return passages.groupBy("doc_id").agg(
         F.sum(F.when(~F.col("kept"), F.col("end") - F.col("start")).otherwise(0)).cast("long").alias("repeated_chars"),
         F.array_sort(F.collect_list(F.struct("start", "end", "words", "first_doc", "kept"))).alias("passages"),

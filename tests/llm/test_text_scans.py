@@ -110,6 +110,24 @@ def test_repeats_survive_shifts(spark):
     assert len(left[1]) == len(texts[1]) - rows[1]["repeated_chars"]
 
 
+def test_repeats_stay_once(spark):
+    rng = random.Random(8)
+    def some(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+
+    p, q = some(60), some(60)
+    # Document 1 repeats p and is the first with q.
+    texts = [p, p + " " + q, q]
+    found = chunk_dedup.repeated_passages(docs(spark, texts))
+    rows = {r["doc_id"]: r["passages"] for r in found.collect()}
+    assert {i: [(x["first_doc"], x["kept"]) for x in r] for i, r in rows.items()} == {
+        0: [(0, True)], 1: [(0, False), (1, True)], 2: [(1, False)],
+    }
+    both = docs(spark, texts).join(found, "doc_id", "left")
+    left = {r[0]: r[1] for r in both.select("doc_id", chunk_dedup.cut_out(F.col("text"), F.col("passages"))).collect()}
+    assert left[0] == p and left[1].endswith(q) and len(left[1]) < len(q) + 100 and len(left[2]) < 100
+
+
 def test_best_segmentation_equals_search():
     vocabulary = [("a", -3.0), ("b", -3.0), ("ab", -4.0), ("aba", -4.5), ("▁a", -3.5), ("▁", -2.0), ("bab", -5.0)]
     codec = pieces.PieceCodec(vocabulary + [None] * 256, list(range(7, 263)))
