@@ -2,13 +2,14 @@
 
 A gear hash rolls over the text, and a chunk ends wherever the hash of the last
 characters is small.  Chunk borders thus depend on nearby text only: inserting
-words before a passage shifts it but leaves its chunks the same.  Chunks are
-matched by digest, and neighbouring repeated chunks make up a passage.
+words before a passage shifts it but leaves its chunks the same.  Neighbouring
+chunks that just reach the wanted number of words make up a stretch, and
+stretches are matched by digest, so another document must hold one as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,12 @@ APART = 8  # a border this close behind another one is none
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def chunk(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end (code points), number of words begun, and digest of each chunk of a text."""
+def stretches(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end (code points), words begun before each of them, and digest.
+
+    The stretches are all runs of chunks with ``min_words`` words that lose them
+    without their first or without their last chunk.  They cover every longer run.
+    """
     c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     gear = (c + np.uint64(1)) * _ODD
     gear ^= gear >> np.uint64(32)
@@ -38,63 +43,97 @@ def chunk(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     if not len(ends) or ends[-1] != len(c):
         ends = np.append(ends, len(c))
     starts = np.concatenate(([0], ends[:-1]))
-    # A polynomial prefix sum gives every chunk's hash; its start is divided out by the inverse power.
+    blank = (c == 32) | ((c >= 9) & (c <= 13))
+    begun = np.concatenate(([0], np.cumsum(~blank & np.concatenate(([True], blank[:-1])))))
+    # A word cut by the start counts, whatever stands before it: equal stretches have equal counts.
+    before, upto, each = begun[starts + 1] - ~blank[starts], begun[ends], np.arange(len(starts))
+    last = np.maximum(np.searchsorted(upto, before + min_words), each)
+    first = np.minimum(np.searchsorted(before, upto - min_words, "right") - 1, each)
+    pairs = np.concatenate((each * len(each) + last, first * len(each) + each))
+    pairs = np.unique(pairs[np.concatenate((last < len(each), first >= 0))])
+    starts, ends = starts[pairs // len(each)], ends[pairs % len(each)]
+    # A polynomial prefix sum gives every stretch's hash; its start is divided out by the inverse power.
     power = np.cumprod(np.full(len(c), _ODD))
     inverse = np.cumprod(np.full(len(c), np.uint64(pow(int(_ODD), -1, 1 << 64))))
     prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(gear * power)))
     digest = (prefix[ends] - prefix[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)
     digest = (digest ^ (digest >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    blank = (c == 32) | ((c >= 9) & (c <= 13))
-    begun = np.concatenate(([0], np.cumsum(~blank & np.concatenate(([True], blank[:-1])))))
-    return starts, ends, begun[ends] - begun[starts], (digest ^ (digest >> np.uint64(29))).view(np.int64)
+    return starts, ends, begun[starts], begun[ends], (digest ^ (digest >> np.uint64(29))).view(np.int64)
+
 
+def _finder(min_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for part in np.array_split(np.arange(len(b)), len(b) // 500 + 1):
+                rows = [(i, *stretches(t, min_words)) for i, t in zip(b["doc_id"].iloc[part], b["text"].iloc[part], strict=True) if t]
+                if rows:
+                    ids, *columns = zip(*rows, strict=True)
+                    found = {"doc_id": np.repeat(np.array(ids, np.int64), [len(s) for s in columns[0]])}
+                    names = ("start", "end", "start_word", "end_word", "digest")
+                    yield pd.DataFrame(found | {n: np.concatenate(x) for n, x in zip(names, columns, strict=True)})
 
-def _chunker(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
-        for part in np.array_split(np.arange(len(b)), len(b) // 500 + 1):
-            rows = [(i, *chunk(t)) for i, t in zip(b["doc_id"].iloc[part], b["text"].iloc[part], strict=True) if t]
-            if rows:
-                ids, starts, ends, words, digests = zip(*rows, strict=True)
-                yield pd.DataFrame({
-                    "doc_id": np.repeat(np.array(ids, np.int64), [len(s) for s in starts]),
-                    "start": np.concatenate(starts), "end": np.concatenate(ends),
-                    "words": np.concatenate(words), "digest": np.concatenate(digests),
-                })
+    return find
+
+
+def merged(start: np.ndarray, end: np.ndarray, start_word: np.ndarray, end_word: np.ndarray, first_doc: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """``(start, end, words, first_doc)`` of the passages that a document's repeated stretches make up.
+
+    Every place goes to the smallest document that any stretch over it was found in.
+    """
+    borders, at = np.unique(np.concatenate((start, end)), return_index=True)
+    words = np.concatenate((start_word, end_word))[at]
+    lo, hi = np.searchsorted(borders, start), np.searchsorted(borders, end)
+    size = hi - lo
+    offset = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    place, doc = np.repeat(lo, size) + offset, np.repeat(first_doc, size)
+    none = np.iinfo(np.int64).max
+    owner, across = np.full(len(borders), none), np.full(len(borders), none)
+    np.minimum.at(owner, place, doc)
+    np.minimum.at(across, place[offset > 0], doc[offset > 0])  # stretches that run over a border
+    new = np.concatenate(([True], (owner[1:] != owner[:-1]) | (across[1:] != owner[1:])))
+    edges = np.flatnonzero(new | (owner == none))
+    return [
+        (int(borders[i]), int(borders[j]), int(words[j] - words[i]), int(owner[i]))
+        for i, j in zip(edges[:-1], edges[1:], strict=True) if owner[i] != none
+    ]
+
+
+def _merged_column(found: Column) -> Column:
+    columns, names = ("start", "end", "start_word", "end_word", "first_doc"), ("start", "end", "words", "first_doc")
+
+    @F.pandas_udf("array<struct<start:int,end:int,words:int,first_doc:long>>")
+    def merge(start: pd.Series, end: pd.Series, start_word: pd.Series, end_word: pd.Series, first_doc: pd.Series) -> pd.Series:
+        rows = zip(start, end, start_word, end_word, first_doc, strict=True)
+        return pd.Series([[dict(zip(names, p, strict=True)) for p in merged(*row)] for row in rows], dtype=object)
+
+    return merge(*[found[c] for c in columns])
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """One row per document that shares a passage with another one.
 
-    ``passages`` lists ``start`` and ``end`` in code points, the number of words,
-    ``first_doc`` (the smallest doc_id that has the text) and ``kept``, true where
-    this document is the first.  ``min_words`` holds for a whole repeated stretch; the
-    parts that this document keeps and those it repeats are passages of their own.
-    The characters up to the first border inside a
-    passage and after the last one stay unmatched, so ``min_words`` should lie
-    well below the length of the passages sought.  Repeats within one document
-    do not count.  Null and empty texts and rows without a doc_id have no
-    passages; an empty table gives an empty result.
+    ``passages`` lists ``start`` and ``end`` in code points, the number of words
+    begun, ``first_doc`` (the smallest doc_id that has the text) and ``kept``,
+    true where this document is the first.  ``min_words`` holds for the text
+    shared with one other document; where parts of it have different first
+    documents, each part is a passage of its own and may be shorter.  The
+    characters up to the first border inside a passage and after the last one
+    stay unmatched, so ``min_words`` should lie well below the length of the
+    passages sought.  Repeats within one document do not count.  Null and empty
+    texts and rows without a doc_id have no passages; an empty table gives an
+    empty result.
     """
-    chunks = small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(
-        _chunker, "doc_id long, start int, end int, words int, digest long"
+    found = small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(
+        _finder(min_words), "doc_id long, start int, end int, start_word int, end_word int, digest long"
     )
     same = Window.partitionBy("digest")
-    shared = chunks.withColumn("first_doc", F.min("doc_id").over(same)).withColumn("last_doc", F.max("doc_id").over(same)).where("first_doc < last_doc")
-    in_doc = Window.partitionBy("doc_id").orderBy("start", "end")
-    broken = F.coalesce(F.col("start") > F.lag("end").over(in_doc), F.lit(True)).cast("int")
-    runs = shared.select("doc_id", "start", "end", "words", "first_doc", broken.alias("broken"))
-    runs = runs.withColumn("run", F.sum("broken").over(in_doc)).withColumn("own", F.col("first_doc") == F.col("doc_id"))
-    turned = F.coalesce(F.col("own") != F.lag("own").over(in_doc), F.lit(False)).cast("int")
-    runs = runs.withColumn("turned", turned).withColumn("part", F.sum("turned").over(in_doc))
-    runs = runs.withColumn("run_words", F.sum("words").over(Window.partitionBy("doc_id", "run"))).where(F.col("run_words") >= min_words)
-    passages = runs.groupBy("doc_id", "run", "part").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").cast("int").alias("words"),
-        F.min("first_doc").alias("first_doc"), F.first("own").alias("kept"),
-    )
-    return passages.groupBy("doc_id").agg(
-        F.sum(F.when(~F.col("kept"), F.col("end") - F.col("start")).otherwise(0)).cast("long").alias("repeated_chars"),
-        F.array_sort(F.collect_list(F.struct("start", "end", "words", "first_doc", "kept"))).alias("passages"),
-    )
+    shared = found.withColumn("first_doc", F.min("doc_id").over(same)).withColumn("last_doc", F.max("doc_id").over(same)).where("first_doc < last_doc")
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "start_word", "end_word", "first_doc")).alias("found"))
+    passages = by_doc.select("doc_id", _merged_column(F.col("found")).alias("passages"))
+    passages = passages.select("doc_id", F.transform("passages", lambda p: p.withField("kept", p["first_doc"] == F.col("doc_id"))).alias("passages"))
+    surplus = F.filter("passages", lambda p: ~p["kept"])
+    chars = F.aggregate(surplus, F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
+    return passages.select("doc_id", chars.alias("repeated_chars"), "passages")
 
 
 def cut_out(text: Column, passages: Column) -> Column:

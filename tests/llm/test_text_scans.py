@@ -110,14 +110,14 @@ def test_repeats_survive_shifts(spark):
     assert len(left[1]) == len(texts[1]) - rows[1]["repeated_chars"]
 
 
-def test_repeats_stay_once(spark):
+def test_repeats_are_whole_and_stay_once(spark):
     rng = random.Random(8)
     def some(n):
         return " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
 
-    p, q = some(60), some(60)
-    # Document 1 repeats p and is the first with q.
-    texts = [p, p + " " + q, q]
+    p, q, phrases = some(60), some(60), [some(12) for _ in range(6)]
+    # Document 1 repeats p and is the first with q; document 3 joins phrases that stand in different documents.
+    texts = [p, p + " " + q, q, " ".join(phrases)] + [some(30) + " " + x + " " + some(30) for x in phrases]
     found = chunk_dedup.repeated_passages(docs(spark, texts))
     rows = {r["doc_id"]: r["passages"] for r in found.collect()}
     assert {i: [(x["first_doc"], x["kept"]) for x in r] for i, r in rows.items()} == {
@@ -126,6 +126,21 @@ def test_repeats_stay_once(spark):
     both = docs(spark, texts).join(found, "doc_id", "left")
     left = {r[0]: r[1] for r in both.select("doc_id", chunk_dedup.cut_out(F.col("text"), F.col("passages"))).collect()}
     assert left[0] == p and left[1].endswith(q) and len(left[1]) < len(q) + 100 and len(left[2]) < 100
+    assert left[3] == texts[3]
+
+
+def test_every_shared_run_is_covered():
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choices("abcdefghij", k=rng.choice((1, 3, 30)))) for _ in range(300))
+    start, end, *_ = chunk_dedup.stretches(text, 0)
+    chunks = sorted(set(zip(start.tolist(), end.tolist(), strict=True)))
+    start, end, *_ = chunk_dedup.stretches(text, 20)
+    found = list(zip(start.tolist(), end.tolist(), strict=True))
+    for i, (a, _) in enumerate(chunks):
+        for _, b in chunks[i:]:
+            inside = [x for x in found if a <= x[0] and x[1] <= b]
+            assert bool(inside) == (len(text[a:b].split()) >= 20)
+            assert not inside or (min(inside)[0], max(x[1] for x in inside)) == (a, b)
 
 
 def test_best_segmentation_equals_search():
