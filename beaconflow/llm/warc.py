@@ -2,7 +2,8 @@
 
 Each response gives a metadata record (title, declared language, outgoing
 links) and a conversion record with the plain text.  Both refer to the response
-by its record id, address and date, and carry digests of their own blocks.
+by its record id, address and date, keep its headers and payload digest, and
+carry digests of their own blocks.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from beaconflow.llm.staging import read_table, small_batches
 
+_PAYLOAD = "WARC-Source-Payload-Digest"
+_FOLD = re.compile(r"\r?\n[ \t]+")  # a header that goes on in the next line
 RECORDS = "array<struct<type:string,record_id:string,headers:string,block:string>>"
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>", re.S | re.I)
 _BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|title|head|header|footer|blockquote|pre)\b[^>]*>", re.I)
@@ -58,43 +61,58 @@ def _digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
 
-def derived(response_id: str, address: str, date: str, page: str, payload_digest: str) -> list[dict[str, str]]:
-    """The metadata and the conversion record of one response."""
-    out = []
+def source_headers(lines: str) -> list[tuple[str, str]]:
+    """A response's header lines, renamed so that they do not pass for the derived record's own."""
+    fields = (line.partition(":") for line in re.split(r"[\r\n]+", _FOLD.sub(" ", lines)))
+    return [("WARC-Source-" + re.sub("^warc-", "", name.strip(), flags=re.I), value.strip()) for name, colon, value in fields if colon]
+
+
+def derived(response_id: str, address: str, date: str, page: str, headers: str = "", payload_digest: str = "") -> list[dict[str, str]]:
+    """The metadata and the conversion record of one response.
+
+    The payload digest is the given one, else that of ``headers``, else made from ``page``.
+    """
+    out, source = [], source_headers(headers) if headers else []
+    digests = [value for name, value in source if name.lower() == _PAYLOAD.lower() and value]
+    source = [(name, value) for name, value in source if name.lower() != _PAYLOAD.lower()]
+    payload_digest = payload_digest.strip() or (digests[0] if digests else _digest(page.encode("utf-8", "replace")))
     for kind, content_type, block in (
         ("metadata", "application/warc-fields", page_fields(page, address)),
         ("conversion", "text/plain; charset=utf-8", plain_text(page)),
     ):
         raw = block.encode("utf-8", "replace")
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, response_id + kind)}>"
-        headers = {
+        own = {
             "WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": address,
             "WARC-Refers-To": response_id, "WARC-Refers-To-Target-URI": address, "WARC-Refers-To-Date": date,
-            "WARC-Source-Payload-Digest": payload_digest, "WARC-Block-Digest": _digest(raw),
+            _PAYLOAD: payload_digest, "WARC-Block-Digest": _digest(raw),
             "Content-Type": content_type, "Content-Length": str(len(raw)),
         }
-        out.append({"type": kind, "record_id": record_id, "headers": "".join(f"{k}: {v}\r\n" for k, v in headers.items()), "block": raw.decode()})
+        out.append({"type": kind, "record_id": record_id, "headers": "".join(f"{k}: {v}\r\n" for k, v in [*own.items(), *source]), "block": raw.decode()})
     return out
 
 
 def derivative_records(responses: DataFrame) -> DataFrame:
     """Two records for every row of ``responses(page_id, response_id, url, date, html)``.
 
+    The optional columns ``headers`` (the response's WARC header lines) and
+    ``payload_digest`` are kept in both records, the headers as ``WARC-Source-*``.
     Returns ``page_id, refers_to, type, record_id, headers, block``.  A missing
     page counts as empty, a missing address becomes ``urn:page:<page_id>``.
     Record ids are derived from the response's id, so a rerun gives the same.
     """
+    optional = [c for c in ("headers", "payload_digest") if c in responses.columns]
 
     @F.pandas_udf(RECORDS)
     def derive(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         for b in batches:
             yield pd.Series([
-                derived(r.response_id, " ".join(r.url.split()), r.date, r.html, _digest(r.html.encode("utf-8", "replace")))
-                for r in b.itertuples(index=False)
+                derived(response_id, " ".join(url.split()), date, page, **dict(zip(optional, given, strict=True)))
+                for response_id, url, date, page, *given in b.itertuples(index=False)
             ], dtype=object)
 
     address = F.coalesce("url", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
-    source = F.struct("response_id", address.alias("url"), "date", F.coalesce("html", F.lit("")).alias("html"))
+    source = F.struct("response_id", address.alias("url"), "date", *[F.coalesce(c, F.lit("")).alias(c) for c in ("html", *optional)])
     rows = small_batches(responses).select("page_id", F.col("response_id").alias("refers_to"), F.explode(derive(source)).alias("r"))
     return rows.select("page_id", "refers_to", "r.*")
 

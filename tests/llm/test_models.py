@@ -90,6 +90,21 @@ def test_components(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 180)} | {190: 190, 200: 190}
 
 
+def test_warc_records_keep_the_response_headers(spark):
+    # The responses are made up for the test.
+    lines = "WARC/1.1\r\nWARC-IP-Address: 192.0.2.7\r\nContent-Type: application/http;\r\n msgtype=response\r\nWARC-Payload-Digest: sha1:OLD\r\n"
+    rows = [(1, "<urn:a>", "http://h.example/", "2020-01-01T00:00:00Z", "x", lines, None), (2, "<urn:b>", None, "2020-01-01T00:00:00Z", "x", None, "sha1:GIVEN")]
+    names = "page_id long, response_id string, url string, date string, html string, headers string, payload_digest string"
+    got = warc.derivative_records(spark.createDataFrame(rows, names)).collect()
+    assert len(got) == 4
+    for r in got:
+        headers = r["headers"].split("\r\n")
+        digests = [h for h in headers if h.startswith("WARC-Source-Payload-Digest")]
+        assert digests == ["WARC-Source-Payload-Digest: sha1:" + ("OLD" if r["page_id"] == 1 else "GIVEN")]
+        kept = {"WARC-Source-IP-Address: 192.0.2.7", "WARC-Source-Content-Type: application/http; msgtype=response"}
+        assert kept & set(headers) == (kept if r["page_id"] == 1 else set())
+
+
 def test_warc_records(spark, tmp_path):
     page = '<html lang="de"><title>A &amp; B</title><script>x<1</script><p>Gr&uuml;n</p><a href="/n?x=1">n</a>'
     pages = spark.createDataFrame([(1, "http://h.example/d/", page), (2, None, None)], "page_id long, url string, html string")
