@@ -49,18 +49,19 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [r[0] for r in counts.where(F.col("count") * HOT_PART > total).collect()]
 
 
-def skew_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def skew_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner", also: tuple[str, ...] = ()) -> DataFrame:
     """Join ``many`` rows per key to the single row of ``one``, splitting hot keys.
 
     Rows of a hot key are dealt over ``SALTS`` sub-keys by the hash of
     ``spread_by``, and the matching row of ``one`` is repeated for each of
-    them.  All other keys join as usual.
+    them.  All other keys join as usual.  ``also`` names further columns that
+    must be equal, where ``key`` is a hash of them.
     """
     hot = hot_keys(many, key)
     if not hot:
-        return many.join(one, key, how)
+        return many.join(one, [key, *also], how)
     is_hot = F.col(key).isin(hot)
     salted = many.withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int")).otherwise(0))
     every = F.sequence(F.lit(0), F.lit(SALTS - 1))
     repeated = one.withColumn("_salt", F.explode(F.when(is_hot, every).otherwise(F.array(F.lit(0)))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, *also, "_salt"], how).drop("_salt")
