@@ -271,6 +271,39 @@ FROM searches s LEFT JOIN led USING (day, sid, t)
 GROUP BY s.day, keyword
 """
 
+# For each minute, sessions are counted at its start and wherever one begins.
+CONCURRENT_SESSIONS_SQL = """
+WITH sessions AS (
+  SELECT access_time // 86400000 AS d, sid, MIN(access_time) AS a, MAX(access_time) AS b
+  FROM event_store WHERE sid IS NOT NULL GROUP BY d, sid),
+minutes AS (SELECT d, d * 1440 + i AS n FROM (SELECT DISTINCT d FROM sessions), range(1440) r(i)),
+moments AS (SELECT d, n, n * 60000 AS t FROM minutes UNION SELECT d, a // 60000, a FROM sessions),
+counted AS (
+  SELECT m.d, n, t, COUNT(sid) AS c
+  FROM moments m LEFT JOIN sessions s ON s.d = m.d AND a <= t AND t <= b
+  GROUP BY m.d, n, t)
+SELECT make_timestamp(n * 60000000) AS minute, CAST(make_timestamp(n * 60000000) AS DATE) AS day,
+       MAX(c) AS open_sessions, MAX(MAX(c)) OVER (PARTITION BY d) AS day_peak
+FROM counted GROUP BY d, n
+"""
+
+TRAFFIC_ANOMALIES_SQL = """
+WITH counts AS (
+  SELECT country, province, access_time // 3600000 AS n, COUNT(*) AS events
+  FROM event_store GROUP BY ALL),
+hours AS (SELECT UNNEST(range(MIN(n // 24) * 24, MAX(n // 24) * 24 + 24)) AS n FROM counts),
+filled AS (
+  SELECT country, province, n, COALESCE(events, 0) AS events
+  FROM (SELECT DISTINCT country, province FROM counts) CROSS JOIN hours LEFT JOIN counts USING (country, province, n)),
+usual AS (SELECT *, MEDIAN(events) OVER (PARTITION BY country, province, n % 168) AS expected FROM filled),
+spreads AS (
+  SELECT *, GREATEST(1, SQRT(expected), MEDIAN(ABS(events - expected)) OVER (PARTITION BY country, province, n % 168)) AS spread
+  FROM usual)
+SELECT country, province, make_timestamp(n * 3600000000) AS hour, events, expected, spread,
+       CASE WHEN events - expected > 3 * spread THEN 'peak' WHEN expected - events > 3 * spread THEN 'outage' ELSE 'usual' END AS status
+FROM spreads
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_views": PRODUCT_VIEWS_SQL,
@@ -294,4 +327,6 @@ REFERENCE_SQL = {
     "cart_conversion_report": CART_CONVERSION_REPORT_SQL,
     "page_report": PAGE_REPORT_SQL,
     "search_report": SEARCH_REPORT_SQL,
+    "concurrent_sessions": CONCURRENT_SESSIONS_SQL,
+    "traffic_anomalies": TRAFFIC_ANOMALIES_SQL,
 }

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.functions.console import print_rows
-from beaconflow.operators import approx, behaviour, dimensions, events, pages, parse, products, rebuild, sessions, traffic
+from beaconflow.operators import anomalies, approx, behaviour, concurrency, dimensions, events, pages, parse, products, rebuild, sessions, traffic
 from beaconflow.operators.dedup import dedup_events
-from beaconflow.operators.geolocate import geolocate_events
-from beaconflow.plans import etl, nightly, reports
+from beaconflow.operators.geolocate import geolocate_events, rule_index
+from beaconflow.operators.last_state import visitor_state_as_of as last_states
+from beaconflow.plans import etl, history, nightly, reports
 from beaconflow.sources import ip_rules, logs
 from beaconflow.sources.tables import TableStore
 from beaconflow.sources.workdir import new_run_dir
+from beaconflow.streaming.events import stream_events
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -230,6 +232,31 @@ def search_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.search_report(store_events(spark, tables_dir))
 
 
+def concurrent_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.concurrent_sessions(store_events(spark, tables_dir))
+
+
+def visitor_state_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known state of the visitor of each topic event; the topic is parsed once."""
+    store = TableStore(spark, new_run_dir(spark, "topic-events"))
+    live = store.stage(stream_events(table(spark, tables_dir, "beacon_topic"), rule_index(rules(spark, tables_dir))), "live")
+    return last_states(live, store_events(spark, tables_dir))
+
+
+def traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return anomalies.traffic_anomalies(store_events(spark, tables_dir))
+
+
+def visitor_history(spark: SparkSession, tables_dir: str, uids: list[str] | None = None) -> DataFrame:
+    """The stored events of some visitors, by default of the 20 with the smallest ids."""
+    stored = store_events(spark, tables_dir)
+    path = new_run_dir(spark, "visitor-history")
+    history.add_to_history(stored, path)
+    if uids is None:
+        uids = [r[0] for r in stored.select("uid").distinct().orderBy("uid").limit(20).collect()]
+    return history.visitor_history(spark, path, uids)
+
+
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.late_line_report(table(spark, tables_dir, "beacon_lines"), table(spark, tables_dir, "beacon_topic"))
 

@@ -7,8 +7,8 @@ the state is kept per visitor and per session instead:
 
 * rows are keyed by ``(kind, day, country, id)`` where ``kind`` is ``u``
   (id = uid) or ``s`` (id = sid);
-* events of one key and place are first added up inside each Arrow batch, so
-  a busy visitor reaches the state as a few rows;
+* events of one key and place are first added up inside each task, so a
+  busy visitor reaches the state as a few rows;
 * each key's state is its event count per (province, city) of that day
   and country, a handful of entries even for the busiest visitor;
 * from the old and new counts the key emits exact *changes* for every
@@ -56,12 +56,23 @@ STATE_SCHEMA = "provinces array<string>, cities array<string>, counts array<long
 
 KEYED = ["kind", "day", "country", "id", "province", "city"]
 COUNTS = ["events", "_launch", "_view"]
+HELD_KEYS = 50_000
 
 
 def combined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row per key and place of each batch, with its events, launches and views added up."""
+    """One row per key and place of a task, with its events, launches and views added up.
+
+    Rows are handed on, and adding up starts anew, when ``HELD_KEYS`` keys have come together.
+    """
+    held = None
     for rows in batches:
-        yield rows.groupby(KEYED, as_index=False, sort=False, dropna=False)[COUNTS].sum()
+        both = rows if held is None else pd.concat([held, rows])
+        held = both.groupby(KEYED, as_index=False, sort=False, dropna=False)[COUNTS].sum()
+        if len(held) >= HELD_KEYS:
+            yield held
+            held = None
+    if held is not None:
+        yield held
 
 
 def flow_keys(events: DataFrame) -> DataFrame:

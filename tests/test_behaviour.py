@@ -1,10 +1,12 @@
 """Retention, cart conversion and stored visitor sketches, with hand-counted and exact results."""
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from beaconflow.operators import behaviour, rebuild, traffic
 from beaconflow.plans import on_tables
+from beaconflow.streaming import flow
 from beaconflow.streaming.flow import combined, flow_keys
 from tests.fixture_events import fixture_events
 
@@ -52,9 +54,21 @@ def test_new_users_are_counted_where_they_first_appear(spark):
     assert got == {(25, "pc"): 1, (25, "ios"): 1, (25, "all"): 1, (26, "android"): 0, (26, "all"): 0}
 
 
-def test_a_busy_visitor_reaches_the_live_state_as_few_rows(spark):
+@pytest.mark.parametrize("batch_rows", [10, 1_000, 10_000])
+def test_a_busy_visitor_reaches_the_live_state_as_few_rows(spark, batch_rows):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, batch_rows)
     busy = fixture_events(spark, [_event(k, "robot", "s", "e_pv") for k in range(3000)]).coalesce(1)
     rows = flow_keys(busy).collect()
+    spark.conf.set(name, before)
     assert len(rows) <= 4 and sum(r.events for r in rows if r.kind == "u") == 3000
     assert traffic.location_flow_batch(busy).where("city = 'A'").first().pv == 3000
     assert list(combined(iter([]))) == []
+
+
+def test_many_keys_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(flow, "HELD_KEYS", 3)
+    rows = pd.DataFrame({"kind": "u", "day": None, "country": "X", "id": list("aabcdab"), "province": "P", "city": "C", "events": 1, "_launch": 0, "_view": 1})
+    parts = list(combined(rows.iloc[[i]] for i in range(len(rows))))
+    assert [len(p) for p in parts] == [3, 3] and sum(p["events"].sum() for p in parts) == 7

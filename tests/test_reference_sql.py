@@ -22,6 +22,8 @@ CASES = {
     "cart_conversion_report": on_tables.cart_conversion_report,
     "page_report": on_tables.page_report,
     "search_report": on_tables.search_report,
+    "concurrent_sessions": on_tables.concurrent_sessions,
+    "traffic_anomalies": on_tables.traffic_anomalies,
 }
 
 
