@@ -96,10 +96,11 @@ def _posterior(scores: Column) -> Column:
 def host_priors(seen: DataFrame, languages: tuple[str, ...]) -> DataFrame:
     """``(host, prior)`` from ``seen(host, domain, scores)``: expected counts, smoothed from the top down.
 
+    Rows without scores count nothing.  A filter on them would score every text twice.
     The counts are written once, as several steps need them and scoring texts is the costly part.
     """
     p = seen.select("host", "domain", _posterior(F.col("scores")).alias("p"))
-    sums = [F.sum(F.get("p", F.lit(k))).alias(f"s{k}") for k in range(len(languages))]
+    sums = [F.coalesce(F.sum(F.get("p", F.lit(k))), F.lit(0.0)).alias(f"s{k}") for k in range(len(languages))]
     hosts = staged(p.groupBy("host", "domain").agg(*sums), "hosts")
     ks = range(len(languages))
     top = hosts.agg(*[F.sum(f"s{k}") for k in ks]).first()
@@ -127,8 +128,7 @@ def identify(rows: DataFrame, key: str, model: np.ndarray, languages: tuple[str,
     text = text_evidence(F.col("text"), model)
     votes = _plus(_vote(F.col("declared"), DECLARED_RIGHT, languages), _vote(F.col("address"), ADDRESS_RIGHT, languages))
     seen = rows.select("data", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("domain", F.lit("")).alias("domain"), text.alias("likelihood"), votes.alias("votes"))
-    known = seen.where("likelihood is not null")
-    priors = host_priors(known.select("host", "domain", _plus(F.col("likelihood"), F.col("votes")).alias("scores")), languages)
+    priors = host_priors(seen.select("host", "domain", _plus(F.col("likelihood"), F.col("votes")).alias("scores")), languages)
     small = broadcast_if_small(priors)
     if small is priors:
         joined = skew_join(seen.withColumn("_row", F.col(f"data.{key}")), priors, "host", "_row", "left")
@@ -145,8 +145,10 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract("url", r"(?i)^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1))
     path = F.regexp_extract("url", r"(?i)^[a-z]+://[^/]+/([a-z]{2})(?:[-_][a-z]+)?(?:[/?#]|$)", 1)
     suffix = F.regexp_extract(host, r"\.([a-z]{2})$", 1)
-    declared = F.lower(F.regexp_extract("html", r"""(?i)<html[^>]*?\slang\s*=\s*["']?([a-z]{2})""", 1))
-    plain = F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&[a-z0-9#]+;", " ")
+    # What is never closed goes on to the end of the page, so each pattern reads a page once.
+    declared = F.lower(F.regexp_extract("html", r"""(?i)<html\b[^>]*?(?:\slang\s*=\s*["']?([a-z]{2})|>|\z)""", 1))
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*(?:>|\z)|&[a-z0-9#]+;"
+    plain = F.regexp_replace("html", hidden, " ")
     return pages.select(
         F.struct("page_id").alias("data"), plain.alias("text"), declared.alias("declared"),
         F.lower(F.when(path != "", path).otherwise(suffix)).alias("address"), host.alias("host"),

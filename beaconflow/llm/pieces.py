@@ -4,6 +4,10 @@ The encoding is the segmentation with the highest total piece score.  An
 Aho-Corasick automaton over all pieces reads a text once; at each position it
 reports every piece that ends there, and each of them may improve the best score
 of that position.  Characters without a piece fall back to their bytes.
+
+Vocabularies made by merging pairs have ranks instead of scores, and their ids are
+those that the merges leave.  There, a piece counts at a position only if merging it
+with the piece before it would leave both as they are; exactly one piece does.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
+from math import inf
 
 import ahocorasick
 import numpy as np
@@ -29,9 +35,12 @@ REMEMBERED = 300_000  # encoded words that a task keeps
 
 
 class PieceCodec:
-    """A vocabulary of ``(piece, score)``, with ids by position, and the ids of the 256 bytes."""
+    """A vocabulary of ``(piece, score)``, with ids by position, and the ids of the 256 bytes.
+
+    With ``merges``, the scores are ranks: pairs with the highest one were merged first.
+    """
 
-    def __init__(self, pieces: list[tuple[str, float] | None], byte_ids: list[int]) -> None:
+    def __init__(self, pieces: list[tuple[str, float] | None], byte_ids: list[int], merges: bool = False) -> None:
         self.byte_ids = byte_ids
         self.automaton = ahocorasick.Automaton()
         self.raw = [b""] * len(pieces)
@@ -43,6 +52,9 @@ class PieceCodec:
             self.raw[i] = bytes([b])
         self.automaton.make_automaton()
         used = [e for e in pieces if e and e[0]]
+        self.rank = {p: -s for p, s in used} if merges else {}
+        self.texts = [e[0] if e else "" for e in pieces]
+        self.stays: dict[tuple[int, int], bool] = {}
         self.fallback = min((s for _, s in used), default=0.0) - 10.0
         # A text can be cut before a space, and around line ends, if no piece spans the cut.
         whole = any(SPACE in p.lstrip(SPACE) or (len(p) > 1 and "\n" in p) for p, _ in used)
@@ -55,7 +67,29 @@ class PieceCodec:
         n = model.vocab_size()
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i) for i in range(n)]
         pieces = [None if special[i] else (model.id_to_piece(i), model.get_score(i)) for i in range(n)]
-        return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        merges = all(p[1] == int(p[1]) for p in pieces if p)  # log probabilities are not whole numbers
+        return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], merges)
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces that remain when the pair with the lowest rank is merged until none is left."""
+        parts = list(text)
+        while True:
+            ranks = [self.rank.get(a + b, inf) for a, b in pairwise(parts)]
+            low = min(ranks, default=inf)
+            if low == inf:
+                return parts
+            i = ranks.index(low)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    def follows(self, before: int, piece: int) -> bool:
+        """Whether the merges leave ``piece`` as it is after ``before`` (-1: after a cut)."""
+        known = self.stays.get((before, piece))
+        if known is None:
+            if len(self.stays) >= REMEMBERED:
+                self.stays.clear()
+            parts = [self.texts[before]] * (before >= 0) + [self.texts[piece]]
+            known = self.stays[before, piece] = self.merged("".join(parts)) == parts
+        return known
 
     def best(self, unit: str) -> bytes:
         """The ids of the best segmentation; of equal ones, the one with the longer last piece."""
@@ -73,6 +107,8 @@ class PieceCodec:
 
         for last, (length, value, piece) in self.automaton.iter(unit):
             settle(last)
+            if self.rank and (score[last + 1] is not None or not self.follows(back[last + 1 - length][1], piece)):
+                continue
             s = score[last + 1 - length] + value
             if score[last + 1] is None or s > score[last + 1]:
                 score[last + 1], back[last + 1] = s, (last + 1 - length, piece)

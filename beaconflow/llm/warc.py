@@ -22,15 +22,18 @@ from pyspark.sql import functions as F
 
 from beaconflow.llm.staging import read_table, small_batches
 
+EPOCH = "1970-01-01T00:00:00Z"
 _PAYLOAD = "WARC-Source-Payload-Digest"
 _FOLD = re.compile(r"\r?\n[ \t]+")  # a header that goes on in the next line
 RECORDS = "array<struct<type:string,record_id:string,headers:string,block:string>>"
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template)\b[^>]*>.*?</\1\s*>", re.S | re.I)
-_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|title|head|header|footer|blockquote|pre)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LANG = re.compile(r"""<html\b[^>]*?\slang\s*=\s*["']?([\w-]+)""", re.I)
-_LINK = re.compile(r"""<(a|img|link|script|iframe)\b[^>]*?\s(href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# What is never closed goes on to the end of the page, so each pattern reads a page once.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b[^>]*(?:>|\Z).*?(?:</\1\s*>|\Z)", re.S | re.I)
+_BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|article|section|nav|title|head|header|footer|blockquote|pre)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"<[/!?a-zA-Z][^>]*(?:>|\Z)")
+_TITLE = re.compile(r"<title\b[^>]*(?:>|\Z)(.*?)(?:</title|\Z)", re.S | re.I)
+_LANG = re.compile(r"""<html\b[^>]*?(?:\slang\s*=\s*["']?([\w-]+)|>|\Z)""", re.I)
+_LINKING = re.compile(r"<(a|img|link|script|iframe)\b", re.I)
+_LINK = re.compile(r"""[^>]*?\s(href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def plain_text(page: str) -> str:
@@ -46,14 +49,19 @@ def _one_line(s: str) -> str:
 
 def page_fields(page: str, address: str) -> str:
     """Title, language and links as ``name: value`` lines."""
-    fields = [f"{name}: {_one_line(m[1])}" for name, m in (("title", _TITLE.search(page)), ("language", _LANG.search(page))) if m]
-    for m in _LINK.finditer(_HIDDEN.sub(lambda h: h[0][: h[0].find(">") + 1], page)):
-        target = _one_line(m[3] or m[4] or m[5] or "")
+    fields = [f"{name}: {_one_line(m[1])}" for name, m in (("title", _TITLE.search(page)), ("language", _LANG.search(page))) if m and m[1] is not None]
+    shown = _HIDDEN.sub(lambda h: h[0][: h[0].find(">") + 1], page)
+    for tag in _TAG.finditer(shown):
+        name = _LINKING.match(shown, tag.start())
+        m = name and _LINK.match(shown, name.end())
+        if not m:
+            continue
+        target = _one_line(m[2] or m[3] or m[4] or "")
         try:
             target = urljoin(address, target)
         except ValueError:
             pass  # a malformed address is reported as it stands
-        fields.append(f"outlink: {target} {m[1].lower()}/@{m[2].lower()}")
+        fields.append(f"outlink: {target} {name[1].lower()}/@{m[1].lower()}")
     return "".join(f"{f}\r\n" for f in fields)
 
 
@@ -99,7 +107,8 @@ def derivative_records(responses: DataFrame) -> DataFrame:
     ``payload_digest`` are kept in both records, the headers as ``WARC-Source-*``.
     Returns ``page_id, refers_to, type, record_id, headers, block``.  A missing
     page counts as empty, a missing address becomes ``urn:page:<page_id>``.
-    Record ids are derived from the response's id, so a rerun gives the same.
+    A missing response id is made from the address, and a missing date is the epoch.
+    Record ids are derived from the response's id, so a rerun gives the same, and so do repeated rows.
     """
     optional = [c for c in ("headers", "payload_digest") if c in responses.columns]
 
@@ -112,8 +121,9 @@ def derivative_records(responses: DataFrame) -> DataFrame:
             ], dtype=object)
 
     address = F.coalesce("url", F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))))
-    source = F.struct("response_id", address.alias("url"), "date", *[F.coalesce(c, F.lit("")).alias(c) for c in ("html", *optional)])
-    rows = small_batches(responses).select("page_id", F.col("response_id").alias("refers_to"), F.explode(derive(source)).alias("r"))
+    response_id = F.coalesce("response_id", F.concat(F.lit("<"), address, F.lit(">")))
+    source = F.struct(response_id.alias("response_id"), address.alias("url"), F.coalesce("date", F.lit(EPOCH)).alias("date"), *[F.coalesce(c, F.lit("")).alias(c) for c in ("html", *optional)])
+    rows = small_batches(responses).select("page_id", response_id.alias("refers_to"), F.explode(derive(source)).alias("r"))
     return rows.select("page_id", "refers_to", "r.*")
 
 
@@ -133,4 +143,4 @@ def write_warc(records: DataFrame, path: str) -> None:
 
 def page_derivatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Metadata and plain text of every page.  Pages have no capture time, so the epoch stands for it."""
-    return derivative_records(page_responses(read_table(spark, sf_dir, "pages"), "1970-01-01T00:00:00Z"))
+    return derivative_records(page_responses(read_table(spark, sf_dir, "pages"), EPOCH))

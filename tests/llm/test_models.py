@@ -1,5 +1,6 @@
 """Toxicity, language, vectors, components and WARC records."""
 
+import time
 import base64
 import hashlib
 import random
@@ -84,6 +85,27 @@ def test_recall_on_vectors_without_structure(spark):
     assert found >= 0.9 * 10 * 90
 
 
+def test_equally_near_vectors_come_in_order_of_their_ids(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, [1.0, 0.0, 0.0])] + [(i, [0.5, *rng.standard_normal(2).tolist()]) for i in rng.permutation(np.arange(1, 200)).tolist()]
+    table = spark.createDataFrame(rows + rows[:9], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") == 0).collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in sorted(got, key=lambda r: r["rank"])] == [(i, i, 0.5) for i in range(1, 21)]
+
+
+def test_grouped_vectors_need_a_small_window(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((400, 64)) * 3
+    x = centres[rng.integers(0, 400, 20_000)] + rng.standard_normal((20_000, 64)) * 0.4
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 200 == 0
+    for window in (None, 1_000):
+        got = neighbours.nearest(table, asks, window=window).toPandas().groupby("query_id")["vec_id"].apply(set)
+        found = sum(len(near & set(np.argsort(-(x @ x[q]))[1:21])) for q, near in got.items())
+        assert len(got) == 100 and found >= 0.9 * 20 * 100
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(0, 40)] + [(100, i) for i in range(101, 180)] + [(5, 5), (None, 3), (200, 190), (190, 200)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -120,3 +142,23 @@ def test_warc_records(spark, tmp_path):
     warc.write_warc(rows, str(tmp_path / "out"))
     whole = b"".join(r[0] for r in spark.read.format("binaryFile").load(str(tmp_path / "out")).select("content").collect())
     assert whole[:2] == b"\x1f\x8b"
+
+
+BROKEN = ["<a href=x ", "<script>", "<!-- ", "<title>", "<html lang ", "<", "</script ", "&lt"]
+
+
+def test_pages_of_unclosed_tags_take_seconds(spark):
+    pages = [(i, "http://a.example/x", tag * (3_000_000 // len(tag))) for i, tag in enumerate(BROKEN)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    start = time.monotonic()
+    assert language.page_evidence(table).where("declared is not null").agg(F.sum(F.length("text"))).first()[0] >= 0
+    assert warc.derivative_records(warc.page_responses(table, "2020-01-01T00:00:00Z")).agg(F.sum(F.length("block"))).first()[0] > 0
+    assert time.monotonic() - start < 90
+
+
+def test_warc_records_of_incomplete_and_repeated_responses(spark):
+    rows = [(1, None, None, None, None), (2, "<urn:x:1>", "http://a.example/", None, "<p>x"), (2, "<urn:x:1>", "http://a.example/", None, "<p>x")]
+    got = warc.derivative_records(spark.createDataFrame(rows, "page_id long, response_id string, url string, date string, html string")).collect()
+    assert [r.refers_to for r in got] == ["<urn:page:1>"] * 2 + ["<urn:x:1>"] * 4
+    assert len({r.record_id for r in got}) == 4 and {r.block for r in got if r.type == "conversion"} == {"", "x"}
+    assert all("WARC-Date: 1970-01-01T00:00:00Z" in r.headers for r in got)

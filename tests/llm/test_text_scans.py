@@ -8,6 +8,7 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from beaconflow.llm import chunk_dedup, decontaminate, licence_scan, pieces, secret_scan
 
@@ -167,3 +168,15 @@ def test_pieces_round_trip(spark):
     back = docs(spark, texts).select("text", pieces.decode_pieces(pieces.encode_pieces(F.col("text"))).alias("back"))
     assert all(r["text"] == r["back"] for r in back.collect())
     assert os.path.exists(pieces.default_model())
+
+
+def test_pieces_are_those_of_the_vocabulary(sf001, spark):
+    texts = [r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect() if r.text]
+    texts += ["", "  two  spaces ", "naïve \U0001f600 ▁ x", "aaaaaaaaaaaaaaaaa", "\n\n", "ﬁ ½"]
+    library = SentencePieceProcessor(model_file=pieces.default_model())
+    codec = pieces.PieceCodec.load(pieces.default_model())
+    # The library gives no pieces for an empty text, and may normalise rare characters.
+    same = [t for t in texts if t and library.decode(library.encode(t)) == t and "▁" not in t]
+    assert len(same) > 0.9 * len(texts)
+    assert [codec.encode(t).tolist() for t in same] == library.encode(same)
+    assert [codec.decode(codec.encode(t)) for t in texts] == texts
