@@ -54,7 +54,7 @@ class PieceCodec:
         used = [e for e in pieces if e and e[0]]
         self.rank = {p: -s for p, s in used} if merges else {}
         self.texts = [e[0] if e else "" for e in pieces]
-        self.stays: dict[tuple[int, int], bool] = {}
+        self.stays: dict[int, bool] = {}  # by both piece numbers in one
         self.fallback = min((s for _, s in used), default=0.0) - 10.0
         # A text can be cut before a space, and around line ends, if no piece spans the cut.
         whole = any(SPACE in p.lstrip(SPACE) or (len(p) > 1 and "\n" in p) for p, _ in used)
@@ -83,12 +83,13 @@ class PieceCodec:
 
     def follows(self, before: int, piece: int) -> bool:
         """Whether the merges leave ``piece`` as it is after ``before`` (-1: after a cut)."""
-        known = self.stays.get((before, piece))
+        pair = (before + 1) * len(self.texts) + piece
+        known = self.stays.get(pair)
         if known is None:
             if len(self.stays) >= REMEMBERED:
                 self.stays.clear()
             parts = [self.texts[before]] * (before >= 0) + [self.texts[piece]]
-            known = self.stays[before, piece] = self.merged("".join(parts)) == parts
+            known = self.stays[pair] = self.merged("".join(parts)) == parts
         return known
 
     def best(self, unit: str) -> bytes:

@@ -86,31 +86,38 @@ def secret_spans(text: Column, vocabulary: str | None = None, max_ratio: float =
     return scan(text)
 
 
-@F.pandas_udf(StringType())
-def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text with its secrets replaced by their kind in angle brackets."""
-    out = []
-    for text, found in zip(texts, spans, strict=True):
-        if text is not None and len(found):
-            parts, at = [], 0
-            for s in found:
-                if s["start"] >= at:
-                    parts += [text[at : s["start"]], f"<{s['kind']}>"]
-                at = max(at, s["end"])
-            text = "".join(parts) + text[at:]
-        out.append(text)
-    return pd.Series(out, dtype=object)
-
-
-def without_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """A text with its secrets replaced by their kind in angle brackets."""
+    parts, at = [], 0
+    for kind, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
+
+
+def without_secrets(docs: DataFrame, vocabulary: str | None = None, max_ratio: float = 2.2) -> DataFrame:
     """``docs`` with every secret masked in ``text`` and ``n_chars`` brought up to date.
 
     All rows and columns stay; texts without secrets are returned unchanged.
+    One function finds and masks, so that a task needs one Python process, and
+    only changed texts come back from it.
     """
-    found = small_batches(docs).select(F.struct("*").alias("doc"), secret_spans(F.col("text"), vocabulary).alias("spans"))
-    clean = found.select("doc", masked("doc.text", "spans").alias("clean"), (F.size("spans") > 0).alias("hit"))
-    new = {"text": F.col("clean"), "n_chars": F.when(F.col("hit"), F.length("clean").cast("long")).otherwise(F.col("doc.n_chars"))}
-    return clean.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+    @F.pandas_udf(StringType())
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoding = _encoding(path)
+        for texts in batches:
+            found = (find_secrets(t, encoding, max_ratio) for t in texts)
+            yield pd.Series([masked(t, spans) if spans else None for t, spans in zip(texts, found, strict=True)], dtype=object)
+
+    found = small_batches(docs).select(F.struct("*").alias("doc"), clean(F.col("text")).alias("clean"))
+    new = {
+        "text": F.coalesce("clean", "doc.text"),
+        "n_chars": F.when(F.col("clean").isNotNull(), F.length("clean").cast("long")).otherwise(F.col("doc.n_chars")) if "n_chars" in docs.columns else None,
+    }
+    return found.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def scan_secrets(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
