@@ -304,6 +304,20 @@ SELECT country, province, make_timestamp(n * 3600000000) AS hour, events, expect
 FROM spreads
 """
 
+PRODUCT_AFFINITY_SQL = """
+WITH viewed AS (
+  SELECT DISTINCT access_time // 86400000 AS d, sid, TRY_CAST(product_id AS BIGINT) AS p
+  FROM event_store
+  WHERE event_name = 'e_bp' AND sid IS NOT NULL AND regexp_full_match(product_id, '[0-9]+') AND TRY_CAST(product_id AS BIGINT) IS NOT NULL),
+sessions AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT d, sid FROM viewed)),
+counts AS (SELECT p, COUNT(*) AS c FROM viewed GROUP BY p),
+pairs AS (SELECT a.p AS a, b.p AS b, COUNT(*) AS c FROM viewed a JOIN viewed b ON a.d = b.d AND a.sid = b.sid AND a.p < b.p GROUP BY a.p, b.p)
+SELECT a AS product_a, b AS product_b, pairs.c AS sessions, x.c AS sessions_a, y.c AS sessions_b,
+       CAST(pairs.c AS DOUBLE) * n / (CAST(x.c AS DOUBLE) * y.c) AS lift
+FROM pairs JOIN counts x ON x.p = a JOIN counts y ON y.p = b CROSS JOIN sessions
+WHERE pairs.c >= 2 AND pairs.c * 1000 >= n
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "product_views": PRODUCT_VIEWS_SQL,
@@ -329,4 +343,5 @@ REFERENCE_SQL = {
     "search_report": SEARCH_REPORT_SQL,
     "concurrent_sessions": CONCURRENT_SESSIONS_SQL,
     "traffic_anomalies": TRAFFIC_ANOMALIES_SQL,
+    "product_affinity": PRODUCT_AFFINITY_SQL,
 }

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beaconflow.functions.console import print_rows
-from beaconflow.operators import anomalies, approx, behaviour, concurrency, dimensions, events, pages, parse, products, rebuild, sessions, traffic
+from beaconflow.operators import affinity, anomalies, approx, behaviour, concurrency, dimensions, events, pages, parse, products, rebuild, sessions, traffic
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events, rule_index
 from beaconflow.operators.last_state import visitor_state_as_of as last_states
-from beaconflow.plans import etl, history, nightly, reports
+from beaconflow.plans import etl, history, nightly, page_rank, reports
 from beaconflow.sources import ip_rules, logs
 from beaconflow.sources.tables import TableStore
 from beaconflow.sources.workdir import new_run_dir
@@ -247,6 +247,14 @@ def traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.traffic_anomalies(store_events(spark, tables_dir))
 
 
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affinity.product_affinity(store_events(spark, tables_dir))
+
+
+def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_rank.page_importance(TableStore(spark, new_run_dir(spark, "page-rank")), store_events(spark, tables_dir))
+
+
 def visitor_history(spark: SparkSession, tables_dir: str, uids: list[str] | None = None) -> DataFrame:
     """The stored events of some visitors, by default of the 20 with the smallest ids."""
     stored = store_events(spark, tables_dir)

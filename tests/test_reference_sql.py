@@ -24,6 +24,7 @@ CASES = {
     "search_report": on_tables.search_report,
     "concurrent_sessions": on_tables.concurrent_sessions,
     "traffic_anomalies": on_tables.traffic_anomalies,
+    "product_affinity": on_tables.product_affinity,
 }
 
 
