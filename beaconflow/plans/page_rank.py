@@ -10,7 +10,6 @@ from beaconflow.operators.pages import page_views
 from beaconflow.sources.tables import TableStore
 
 HOUR_MS = 3_600_000
-ROUNDS_WRITTEN = 4
 
 
 def page_transitions(views: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def page_importance(store: TableStore, events: DataFrame, damping: float = 0.85,
     From each page the visitor follows a transition with probability ``damping``, by how
     usual it is, and else goes to any page; also from a page that has none.
     Rounds are repeated until all scores together change by less than ``tolerance``.
-    Every few rounds are written, so a lost executor costs no more than those.
+    Each round is written, so a lost executor costs one round at most.
     """
     views = store.stage(page_views(events).select("url", "sid", "access_time", "line_hash"), "views")
     moves = store.stage(page_transitions(views), "transitions")
@@ -45,15 +44,13 @@ def page_importance(store: TableStore, events: DataFrame, damping: float = 0.85,
     pages = views.select("url").distinct().join(arriving, "url", "left").fillna(0, ["transitions_in"])
     pages = store.stage(pages, "pages")
     total = pages.count()
-    # Leaps to any page add the same to all scores, so they only set the scale, which comes last.
-    weights = pages.withColumn("weight", F.lit(1.0))
+    scores, rest = pages.withColumn("came", F.lit(0.0)), 1.0 / max(total, 1)
     while total:
-        for _ in range(ROUNDS_WRITTEN):
-            came = shares.join(weights.select(F.col("url").alias("source"), "weight"), "source").groupBy("url").agg(F.sum(F.col("share") * F.col("weight")).alias("came"))
-            new = (1 + damping * F.coalesce("came", F.lit(0.0))).alias("weight")
-            weights = weights.join(came, "url", "left").select("url", "transitions_in", new, F.col("weight").alias("before"))
-        weights = store.stage(weights, "weights")
-        whole, change = weights.agg(F.sum("weight"), F.sum(F.abs(F.col("weight") - F.col("before")))).first()
-        if change < tolerance * whole:
+        now = scores.select("url", "transitions_in", F.col("came").alias("before"), (damping * F.col("came") + rest).alias("score"))
+        came = shares.join(now.select(F.col("url").alias("source"), "score"), "source").groupBy("url").agg(F.sum(F.col("share") * F.col("score")).alias("came"))
+        scores = store.stage(now.drop("score").join(came, "url", "left").fillna(0.0, ["came"]), "scores")
+        arrived, change = scores.agg(F.sum("came"), F.sum(F.abs(F.col("came") - F.col("before")))).first()
+        rest = (1 - damping * arrived) / total  # what does not arrive by a transition is spread over all pages
+        if 2 * damping * change < tolerance:
             break
-    return weights.select("url", "transitions_in", (F.col("weight") / (whole if total else 1.0)).alias("score"))
+    return scores.select("url", "transitions_in", (damping * F.col("came") + rest).alias("score"))
