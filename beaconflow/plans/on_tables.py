@@ -20,7 +20,7 @@ from beaconflow.operators import affinity, anomalies, approx, behaviour, concurr
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events, rule_index
 from beaconflow.operators.last_state import visitor_state_as_of as last_states
-from beaconflow.plans import etl, history, nightly, page_rank, reports
+from beaconflow.plans import etl, event_paths, history, nightly, page_rank, reports
 from beaconflow.sources import ip_rules, logs
 from beaconflow.sources.tables import TableStore
 from beaconflow.sources.workdir import new_run_dir
@@ -255,6 +255,10 @@ def page_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_rank.page_importance(TableStore(spark, new_run_dir(spark, "page-rank")), store_events(spark, tables_dir))
 
 
+def frequent_event_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return event_paths.frequent_event_paths(TableStore(spark, new_run_dir(spark, "event-paths")), store_events(spark, tables_dir))
+
+
 def visitor_history(spark: SparkSession, tables_dir: str, uids: list[str] | None = None) -> DataFrame:
     """The stored events of some visitors, by default of the 20 with the smallest ids."""
     stored = store_events(spark, tables_dir)

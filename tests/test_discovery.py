@@ -1,4 +1,4 @@
-"""Product pairs and page ranks against plain calculations on invented events."""
+"""Product pairs, page ranks and event paths against plain calculations on invented events."""
 
 import random
 from collections import Counter, defaultdict
@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from beaconflow.operators.affinity import product_affinity
+from beaconflow.plans.event_paths import frequent_event_paths
 from beaconflow.plans.page_rank import page_importance
 from beaconflow.sources.tables import TableStore
 from beaconflow.sources.workdir import new_run_dir
@@ -51,3 +52,20 @@ def test_page_scores_solve_the_equations(spark):
     assert np.allclose([got[u].score for u in urls], want, atol=1e-8) and abs(sum(r.score for r in got.values()) - 1) < 1e-9
     assert [got[u].transitions_in for u in urls] == moves.sum(axis=0).tolist()
     assert page_importance(TableStore(spark, new_run_dir(spark, "test-rank")), fixture_events(spark, [])).collect() == []
+
+
+def test_paths_equal_a_plain_search(spark):
+    rng = random.Random(4)
+    rows = [(rng.randrange(9 * HOUR), "u", f"s{rng.randrange(40)}", rng.choices(["e_pv", "e_bp", "e_s"], [6, 3, 1])[0], "pc", "X", "P", "A", None) for _ in range(300)]
+    rows += [(k * HOUR // 20, "robot", f"r{r}", "e_pv", "pc", "X", "P", "A", None) for r in range(2) for k in range(200)]
+    rows.append((5, "u", None, "e_l", "pc", "X", "P", "A", None))
+    names = defaultdict(list)
+    for _, _, r in sorted((r[0], f"h{i}", r) for i, r in enumerate(rows) if r[2]):
+        names[r[2]].append(r[3])
+    parts = {s: {tuple(n[i:j]) for i in range(len(n)) for j in range(i + 2, len(n) + 1)} for s, n in names.items()}
+    counts = Counter(p for found in parts.values() for p in found)
+    events = fixture_events(spark, rows)
+    got = frequent_event_paths(TableStore(spark, new_run_dir(spark, "test-paths")), events.unionByName(events.limit(50)), one_in=12).collect()
+    assert {tuple(r.path.split(">")): (r.steps, r.sessions) for r in got} == {p: (len(p), n) for p, n in counts.items() if n * 12 >= len(names)}
+    assert all(r.share == r.sessions / len(names) for r in got) and max(r.steps for r in got) > 3
+    assert frequent_event_paths(TableStore(spark, new_run_dir(spark, "test-paths")), fixture_events(spark, [])).collect() == []
