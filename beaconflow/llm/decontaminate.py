@@ -2,93 +2,100 @@
 
 Spaced seeds are fixed masks over a few consecutive words: only the words at
 the marked positions are hashed, so a replaced word at any other position does
-not hide a match.  Seeds shared by a document and a benchmark item give an
-alignment of the two, and the alignment is verified word by word: its longest
-stretch that agrees in at least four of five words must be long enough.
+not hide a match.  Seed hashes of documents and benchmark items are joined, and
+each pair gives an alignment of the two.  Every alignment is verified once, word by
+word: its longest stretch that agrees in at least four of five words must be long enough.
+
+A filter of fixed size, with one bit per benchmark hash, keeps nearly all other
+hashes of the documents from being joined at all.  Texts are known by their SHA-256
+until they are verified, so only texts that share a seed are moved, if any are.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table, small_batches
+from beaconflow.llm.slices import by_size
+from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 
 # Each mask selects five words.  Together they hit every stretch of eight words
 # or more that agrees in four of five, wherever the replaced words stand.
 MASKS = ("11111", "111011", "11010011")
 SHORTEST = 8  # words of the shortest item that is looked for
-BLOCK_ITEMS = 20_000  # benchmark items that one pass over the documents looks for
 MISMATCH = 4  # a replaced word weighs as much as four equal ones: at least 80 percent agree
+FILTER_BITS = 1 << 25  # 4 MB, however many hashes there are; a full filter lets all pass
+PART_BITS = 1 << 15  # what one row of Spark's bitmap aggregation holds
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-LEAKS = "array<struct<item_id:long,doc_word:int,item_word:int,n_words:int,n_equal:int>>"
+LEAK = ("item_id", "doc_word", "item_word", "n_words", "n_equal")
 
 
 def _words(text: str | None) -> list[str]:
     return _WORD.findall(text.lower()) if text else []
 
 
-class SeedIndex:
-    """The seeds of some benchmark items; two words or fewer never make a passage."""
-
-    def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        self.vocabulary: dict[str, int] = {}
-        self.items, texts = [], {}
-        for item_id, text in items:
-            words = tuple(_words(text))
-            if len(words) >= SHORTEST and texts.setdefault(words, item_id) == item_id:
-                ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-                self.items.append((item_id, np.array(ids, np.int64)))
-        flat = np.concatenate([np.append(ids, 0) for _, ids in self.items]) if self.items else np.zeros(0, np.int64)
-        self.owner = np.repeat(np.arange(len(self.items)), [len(ids) + 1 for _, ids in self.items])
-        self.place = np.concatenate([np.arange(len(ids) + 1) for _, ids in self.items]) if self.items else flat
-        self.seeds = []
-        for mask in MASKS:
-            at, keys = _hashed(flat, mask)
-            order = np.argsort(keys, kind="stable")
-            self.seeds.append((keys[order], at[order]))
-
-    def leaks(self, words: list[str], min_words: int) -> list[tuple[int, int, int, int, int]]:
-        """``(item_id, first word in the document, in the item, length, equal words)``, one per item."""
-        ids = np.fromiter((self.vocabulary.get(w, 0) for w in words), np.int64, len(words))
-        aligned = set()
-        for mask, (keys, places) in zip(MASKS, self.seeds, strict=True):
-            at, mine = _hashed(ids, mask)
-            lo, hi = np.searchsorted(keys, mine, "left"), np.searchsorted(keys, mine, "right")
-            for k in np.flatnonzero(hi > lo):
-                g = places[lo[k] : hi[k]]
-                aligned.update(zip(self.owner[g].tolist(), (at[k] - self.place[g]).tolist(), strict=True))
-        best = {}
-        for owner, shift in aligned:
-            item_id, item = self.items[owner]
-            first = max(0, -shift)
-            equal = ids[shift + first : shift + len(item)] == item[first : len(ids) - shift]
-            need = min(min_words, len(item))
-            start, end = _longest_stretch(equal, need)
-            if end - start >= need:
-                hit = (item_id, shift + first + start, first + start, end - start, int(equal[start:end].sum()))
-                best[owner] = max(best.get(owner, hit), hit, key=lambda h: (h[4], -h[1]))
-        return sorted(best.values())
+def seeds(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of the text, first word and hash of every seed in some lists of words."""
+    sizes = np.array([len(t) for t in texts], np.int64)
+    words = np.array([w for t in texts for w in t], dtype=object)
+    hashes = hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
+    text = np.repeat(np.arange(len(texts)), sizes)
+    place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    found = []
+    for number, mask in enumerate(MASKS):
+        n = max(len(words) - len(mask) + 1, 0)
+        keys = np.full(n, number, np.uint64)
+        for k in (k for k, bit in enumerate(mask) if bit == "1"):
+            keys = (keys ^ hashes[k : k + n]) * _BASE
+            keys ^= keys >> np.uint64(29)
+        at = np.flatnonzero(text[:n] == text[len(words) - n :])  # windows within one text
+        found.append((text[at], place[at], keys[at].view(np.int64)))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
+def _plain_items(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        words = [_words(t) for t in b["text"]]
+        long_enough = [len(w) >= SHORTEST for w in words]
+        yield pd.DataFrame({"item_id": b["item_id"], "words": [" ".join(w) for w in words]})[long_enough]
+
+
+def _item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        item, place, key = seeds([w.split(" ") for w in b["words"]])
+        yield pd.DataFrame({"item": b["item"].to_numpy()[item], "item_at": place, "seed": key})
+
+
+def _seed_filter(hashes: DataFrame) -> np.ndarray:
+    """One bit for the low digits of every ``seed``, as bytes."""
+    slot = F.pmod("seed", F.lit(FILTER_BITS)) + 1
+    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    known = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, of_part in hashes.groupBy(F.bitmap_bucket_number(slot)).agg(bits).collect():  # at most one row per part
+        known[part - 1] = np.frombuffer(of_part, np.uint8)
+    return known.ravel()
 
 
-def _hashed(ids: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every window whose selected words are all known."""
-    n = len(ids) - len(mask) + 1
-    if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    picked = [ids[k : k + n] for k, bit in enumerate(mask) if bit == "1"]
-    at = np.flatnonzero(np.logical_and.reduce([p > 0 for p in picked]))
-    keys = np.zeros(len(at), np.uint64)
-    for p in picked:
-        keys = (keys ^ p[at].astype(np.uint64)) * _BASE
-        keys ^= keys >> np.uint64(29)
-    return at, keys
+def _shared_seeds(known: np.ndarray):
+    """The seeds of each text whose bit is set."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for texts in by_size(b["text"]):
+                text, place, key = seeds([_words(t) for t in texts])
+                slot = key & (FILTER_BITS - 1)
+                hit = np.flatnonzero(known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                digest = b["digest"].loc[texts.index].to_numpy()
+                yield pd.DataFrame({"digest": digest[text[hit]], "doc_at": place[hit], "seed": key[hit]})
+
+    return find
 
 
 def _longest_stretch(equal: np.ndarray, need: int) -> tuple[int, int]:
@@ -107,26 +114,50 @@ def _longest_stretch(equal: np.ndarray, need: int) -> tuple[int, int]:
     return start, end
 
 
-def leak_column(text: Column, items: list[tuple[int, str | None]], min_words: int) -> Column:
-    """The passages of ``items`` in a text column; never null."""
-    names = ("item_id", "doc_word", "item_word", "n_words", "n_equal")
+def passages(words: list[str], items: Iterable, min_words: int) -> list[tuple[int, int, int, int, int]]:
+    """The best verified passage of each of ``items(item_id, words, shifts)``, as named in ``LEAK``."""
+    text, found = np.array(words, dtype=object), []
+    for item_id, item_words, shifts in items:
+        item = np.array(item_words.split(" "), dtype=object)
+        need, hits = min(min_words, len(item)), []
+        for shift in shifts:
+            first = max(0, -shift)
+            equal = text[shift + first : shift + len(item)] == item[first : len(text) - shift]
+            start, end = _longest_stretch(equal, need)
+            if end - start >= need:
+                hits.append((item_id, shift + first + start, first + start, end - start, int(equal[start:end].sum())))
+        if hits:
+            found.append(max(hits, key=lambda h: (h[4], -h[1])))
+    return sorted(found)
 
-    @F.pandas_udf(LEAKS)
-    def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        index = SeedIndex(items)
-        for texts in batches:
-            yield pd.Series([[dict(zip(names, h, strict=True)) for h in index.leaks(_words(t), min_words)] for t in texts], dtype=object)
 
-    return scan(text)
+def _verified(text: Column, items: Column, min_words: int) -> Column:
+    @F.pandas_udf("array<struct<item_id:long,doc_word:int,item_word:int,n_words:int,n_equal:int>>")
+    def verify(texts: pd.Series, items: pd.Series) -> pd.Series:
+        rows = []
+        for t, found in zip(texts, items, strict=True):
+            of_item = [] if found is None else [(i["item_id"], i["words"], i["shifts"]) for i in found]
+            rows.append([dict(zip(LEAK, p, strict=True)) for p in passages(_words(t), of_item, min_words)] if of_item else [])
+        return pd.Series(rows, dtype=object)
 
+    return verify(F.when(items.isNotNull(), text), items)
 
-def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str | None]]]:
-    """The benchmark in blocks of about ``BLOCK_ITEMS`` items, each shipped to all tasks."""
-    items = benchmark.select("item_id", "text").where("item_id is not null").distinct()
-    blocks = items.count() // BLOCK_ITEMS + 1
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        yield [(r["item_id"], r["text"]) for r in rows]
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int, how: str) -> DataFrame:
+    """``doc``, each row of ``docs`` as a struct, and its ``leaks``; an inner join leaves out texts without shared seeds."""
+    plain = benchmark.where("item_id is not null").select("item_id", "text").mapInPandas(_plain_items, "item_id long, words string")
+    items = staged(plain.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.monotonically_increasing_id()), "items")
+    of_items = staged(items.select("item", "words").mapInPandas(_item_seeds, "item long, item_at int, seed long"), "item-seeds")
+
+    docs = small_batches(docs)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    texts = docs.where("text is not null").select("text", digest)
+    of_docs = staged(texts.mapInPandas(_shared_seeds(_seed_filter(of_items)), "digest binary, doc_at int, seed long"), "document-seeds")
+    aligned = skew_join(of_docs, of_items, "seed", "digest").select("digest", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
+    by_item = aligned.groupBy("digest", "item").agg(F.collect_list("shift").alias("shifts")).join(items, "item")
+    by_text = staged(by_item.groupBy("digest").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items")), "alignments")
+    found = skew_join(docs.select(F.struct("*").alias("doc"), digest), by_text, "digest", "doc.doc_id", how)
+    return found.select("doc", _verified(F.col("doc.text"), F.col("items"), min_words).alias("leaks"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
@@ -136,21 +167,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> Da
     Items under eight words are too short to tell and find nothing, like null
     or empty texts.  Items with equal words are reported once, under the
     smallest id.  Documents without a passage give no row; repeated documents
-    repeat theirs.
+    repeat theirs.  Empty tables give an empty result.
     """
-    found, docs = None, small_batches(docs)
-    for items in benchmark_blocks(benchmark):
-        part = docs.select("doc_id", F.explode(leak_column(F.col("text"), items, min_words)).alias("leak")).select("doc_id", "leak.*")
-        found = part if found is None else found.unionByName(part)
-    return found
+    found = _with_leaks(docs.select("doc_id", "text"), benchmark, min_words, "inner")
+    return found.select("doc.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    docs = small_batches(docs)
-    for items in benchmark_blocks(benchmark):
-        docs = docs.where(F.size(leak_column(F.col("text"), items, min_words)) == 0)
-    return docs
+    return _with_leaks(docs, benchmark, min_words, "left").where(F.size("leaks") == 0).select("doc.*")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -80,16 +80,45 @@ def test_leaks_tolerate_replaced_words(spark):
     assert decontaminate.find_leaks(docs(spark, texts), bench.limit(0)).count() == 0
 
 
-def test_leaks_are_found_wherever_words_are_replaced():
+def test_leaks_are_found_wherever_words_are_replaced(spark):
     # The items and their damaged copies are made up for the test.
+    bench, texts, want = [], [], []
     for n in range(8, 21):
-        item = [f"w{k}" for k in range(n)]
-        index = decontaminate.SeedIndex([(7, " ".join(item))])
+        item = [f"w{n}x{k}" for k in range(n)]
+        bench.append((n, " ".join(item)))
         for gone in itertools.combinations(range(n), n // 5):
-            words = ["x"] * 3 + ["x" if k in gone else w for k, w in enumerate(item)] + ["x"] * 3
-            ((item_id, _, _, n_words, n_equal),) = index.leaks(words, 12)
-            assert item_id == 7 and n_words >= min(12, n) and n_equal * 5 >= n_words * 4
-        assert not index.leaks(item[: min(12, n) * 4 // 5 - 1] + ["x"] * n, 12)
+            texts.append(" ".join(["x"] * 3 + ["x" if k in gone else w for k, w in enumerate(item)] + ["x"] * 3))
+            want.append(n)
+        texts.append(" ".join(item[: min(12, n) * 4 // 5 - 1] + ["x"] * n))
+        want.append(None)
+    rows = decontaminate.find_leaks(docs(spark, texts), spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in rows) == [(i, n) for i, n in enumerate(want) if n]
+    assert all(r["n_words"] >= min(12, r["item_id"]) and r["n_equal"] * 5 >= r["n_words"] * 4 for r in rows)
+
+
+def test_leaks_equal_a_comparison_of_all_alignments(spark):
+    rng = random.Random(6)
+    items = [[rng.choice("abcdefgh") * 2 for _ in range(rng.randint(5, 30))] for _ in range(12)]
+    texts = []
+    for _ in range(120):
+        copy = [w if rng.random() < 0.85 else "zz" for w in rng.choice(items)]
+        texts.append([rng.choice("abcdefgh") * 2 for _ in range(rng.randrange(20))] + copy[rng.randrange(8) :])
+
+    def holds(text, item):
+        need = min(12, len(item))
+        for shift in range(-len(item), len(text)):
+            equal = [text[k + shift] == w for k, w in enumerate(item) if 0 <= k + shift < len(text)]
+            total = [0, *itertools.accumulate(equal)]
+            if any((total[b] - total[a]) * 5 >= (b - a) * 4 for a in range(len(equal)) for b in range(a + need, len(equal) + 1)):
+                return True
+        return False
+
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if len(item) >= 8 and holds(t, item)}
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    table = docs(spark, [" ".join(t) for t in texts])
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(table, bench).collect()} == want
+    clean = {r["doc_id"] for r in decontaminate.without_leaks(table.withColumn("digest", F.lit(1)), bench).collect()}
+    assert clean == set(range(len(texts))) - {d for d, _ in want} and 0 < len(clean) < len(texts)
 
 
 def test_repeats_survive_shifts(spark):
