@@ -73,16 +73,32 @@ def _item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"item": b["item"].to_numpy()[item], "item_at": place, "seed": key})
 
 
-def _seed_filter(hashes: DataFrame) -> np.ndarray:
-    """One bit for the low digits of every ``seed``, as bytes."""
-    slot = F.pmod("seed", F.lit(FILTER_BITS)) + 1
-    bits = F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+def _bitmap(values: DataFrame, key: str) -> DataFrame:
+    """``(part, bits)`` with one bit set for the low digits of every ``key``; at most one row per part."""
+    slot = _slot(F.col(key))
+    return values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(key, F.lit(FILTER_BITS)) + 1
+
+
+def _as_bytes(bitmap: DataFrame) -> np.ndarray:
     known = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, of_part in hashes.groupBy(F.bitmap_bucket_number(slot)).agg(bits).collect():  # at most one row per part
-        known[part - 1] = np.frombuffer(of_part, np.uint8)
+    for part, bits in bitmap.collect():
+        known[part - 1] = np.frombuffer(bits, np.uint8)
     return known.ravel()
 
 
+def _marked(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+    """``rows`` with ``near``, which is false only where the bit of ``key`` is not set."""
+    slot = _slot(key)
+    at = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    joined = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("part"), "left")
+    return joined.select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("near"))
+
+
 def _shared_seeds(known: np.ndarray):
     """The seeds of each text whose bit is set."""
 
@@ -143,21 +159,36 @@ def _verified(text: Column, items: Column, min_words: int) -> Column:
     return verify(F.when(items.isNotNull(), text), items)
 
 
-def _with_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int, how: str) -> DataFrame:
-    """``doc``, each row of ``docs`` as a struct, and its ``leaks``; an inner join leaves out texts without shared seeds."""
+def _alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``digest, items``: the items that share a seed with a text, and how far they are shifted."""
     plain = benchmark.where("item_id is not null").select("item_id", "text").mapInPandas(_plain_items, "item_id long, words string")
     items = staged(plain.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.monotonically_increasing_id()), "items")
     of_items = staged(items.select("item", "words").mapInPandas(_item_seeds, "item long, item_at int, seed long"), "item-seeds")
 
-    docs = small_batches(docs)
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    texts = docs.where("text is not null").select("text", digest)
-    of_docs = staged(texts.mapInPandas(_shared_seeds(_seed_filter(of_items)), "digest binary, doc_at int, seed long"), "document-seeds")
+    texts = docs.where("text is not null").select("text", _digest(F.col("text")).alias("digest"))
+    known = _as_bytes(_bitmap(of_items, "seed"))
+    of_docs = staged(texts.mapInPandas(_shared_seeds(known), "digest binary, doc_at int, seed long"), "document-seeds")
     aligned = skew_join(of_docs, of_items, "seed", "digest").select("digest", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     by_item = aligned.groupBy("digest", "item").agg(F.collect_list("shift").alias("shifts")).join(items, "item")
-    by_text = staged(by_item.groupBy("digest").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items")), "alignments")
-    found = skew_join(docs.select(F.struct("*").alias("doc"), digest), by_text, "digest", "doc.doc_id", how)
-    return found.select("doc", _verified(F.col("doc.text"), F.col("items"), min_words).alias("leaks"))
+    return staged(by_item.groupBy("digest").agg(F.collect_list(F.struct("item_id", "words", "shifts")).alias("items")), "alignments")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _with_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> tuple[DataFrame, DataFrame]:
+    """Every row of ``docs`` as a struct ``doc``: those with verified ``leaks``, maybe none, and those without a shared seed.
+
+    The second part is told apart by a bitmap of the aligned texts, so it is not shuffled.
+    """
+    docs = small_batches(docs)
+    aligned = _alignments(docs, benchmark)
+    bitmap = staged(_bitmap(aligned.select(F.xxhash64("digest").alias("key")), "key"), "aligned-texts")
+    rows = docs.select(F.struct("*").alias("doc"), _digest(F.col("text")).alias("digest"))
+    rows = _marked(rows, F.xxhash64("digest"), bitmap)
+    found = skew_join(rows.where("near"), aligned, "digest", "doc.doc_id", "left")
+    return found.select("doc", _verified(F.col("doc.text"), F.col("items"), min_words).alias("leaks")), rows.where("not near").select("doc")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
@@ -169,13 +200,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> Da
     smallest id.  Documents without a passage give no row; repeated documents
     repeat theirs.  Empty tables give an empty result.
     """
-    found = _with_leaks(docs.select("doc_id", "text"), benchmark, min_words, "inner")
+    found, _ = _with_leaks(docs.select("doc_id", "text"), benchmark, min_words)
     return found.select("doc.doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = 12) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    return _with_leaks(docs, benchmark, min_words, "left").where(F.size("leaks") == 0).select("doc.*")
+    found, others = _with_leaks(docs, benchmark, min_words)
+    return found.where(F.size("leaks") == 0).select("doc").unionByName(others).select("doc.*")
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
