@@ -13,10 +13,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table, small_batches
+from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 
 MEAN_CHUNK = 24  # characters between borders, on average
 APART = 8  # a border this close behind another one is none
@@ -126,8 +126,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     found = small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(
         _finder(min_words), "doc_id long, start int, end int, start_word int, end_word int, digest long"
     )
-    same = Window.partitionBy("digest")
-    shared = found.withColumn("first_doc", F.min("doc_id").over(same)).withColumn("last_doc", F.max("doc_id").over(same)).where("first_doc < last_doc")
+    found = staged(found, "stretches")
+    holders = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    shared = skew_join(found, holders.where("first_doc < last_doc").drop("last_doc"), "digest", "doc_id")
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "start_word", "end_word", "first_doc")).alias("found"))
     passages = by_doc.select("doc_id", _merged_column(F.col("found")).alias("passages"))
     passages = passages.select("doc_id", F.transform("passages", lambda p: p.withField("kept", p["first_doc"] == F.col("doc_id"))).alias("passages"))
