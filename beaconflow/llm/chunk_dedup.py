@@ -16,7 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
+from beaconflow.llm.bitmaps import as_bytes, bitmap, may_hold
+from beaconflow.llm.staging import frequent, read_table, skew_join, small_batches, staged
 
 MEAN_CHUNK = 24  # characters between borders, on average
 APART = 8  # a border this close behind another one is none
@@ -61,16 +62,33 @@ def stretches(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return starts, ends, begun[starts], begun[ends], (digest ^ (digest >> np.uint64(29))).view(np.int64)
 
 
-def _finder(min_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _stretches_of(b: pd.DataFrame, min_words: int) -> Iterator[pd.DataFrame]:
+    """The stretches of a batch of documents, some hundred texts at a time."""
+    for part in np.array_split(np.arange(len(b)), len(b) // 500 + 1):
+        rows = [(i, *stretches(t, min_words)) for i, t in zip(b["doc_id"].iloc[part], b["text"].iloc[part], strict=True) if t]
+        if rows:
+            ids, *columns = zip(*rows, strict=True)
+            found = {"doc_id": np.repeat(np.array(ids, np.int64), [len(s) for s in columns[0]])}
+            names = ("start", "end", "start_word", "end_word", "digest")
+            yield pd.DataFrame(found | {n: np.concatenate(x) for n, x in zip(names, columns, strict=True)})
+
+
+def _digests(min_words: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for found in _stretches_of(b, min_words):
+                yield found[["doc_id", "digest"]]
+
+    return find
+
+
+def _candidates(min_words: int, known: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The stretches whose digest may be among the ``known`` ones."""
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            for part in np.array_split(np.arange(len(b)), len(b) // 500 + 1):
-                rows = [(i, *stretches(t, min_words)) for i, t in zip(b["doc_id"].iloc[part], b["text"].iloc[part], strict=True) if t]
-                if rows:
-                    ids, *columns = zip(*rows, strict=True)
-                    found = {"doc_id": np.repeat(np.array(ids, np.int64), [len(s) for s in columns[0]])}
-                    names = ("start", "end", "start_word", "end_word", "digest")
-                    yield pd.DataFrame(found | {n: np.concatenate(x) for n, x in zip(names, columns, strict=True)})
+            for found in _stretches_of(b, min_words):
+                yield found[may_hold(known, found["digest"].to_numpy())]
 
     return find
 
@@ -123,12 +141,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     texts and rows without a doc_id have no passages; an empty table gives an
     empty result.
     """
-    found = small_batches(docs).where("doc_id is not null").select("doc_id", "text").mapInPandas(
-        _finder(min_words), "doc_id long, start int, end int, start_word int, end_word int, digest long"
+    texts = small_batches(docs).where("doc_id is not null").select("doc_id", "text")
+    digests = texts.mapInPandas(_digests(min_words), "doc_id long, digest long").groupBy("digest")
+    holders = digests.agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.count("*").alias("n"))
+    holders = staged(holders.where("first_doc < last_doc").drop("last_doc"), "shared-digests")
+    # Most stretches stand in one document only.  Finding them again costs less than storing and joining them all.
+    known = as_bytes(bitmap(holders, "digest"))
+    found = texts.mapInPandas(
+        _candidates(min_words, known), "doc_id long, start int, end int, start_word int, end_word int, digest long"
     )
-    found = staged(found, "stretches")
-    holders = found.groupBy("digest").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-    shared = skew_join(found, holders.where("first_doc < last_doc").drop("last_doc"), "digest", "doc_id")
+    shared = skew_join(found, holders.drop("n"), "digest", "doc_id", hot=frequent(holders, "digest", "n"))
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "start_word", "end_word", "first_doc")).alias("found"))
     passages = by_doc.select("doc_id", _merged_column(F.col("found")).alias("passages"))
     passages = passages.select("doc_id", F.transform("passages", lambda p: p.withField("kept", p["first_doc"] == F.col("doc_id"))).alias("passages"))

@@ -22,6 +22,7 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconflow.llm.bitmaps import as_bytes, bitmap, may_hold, slot
 from beaconflow.llm.slices import by_size
 from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 
@@ -30,8 +31,6 @@ from beaconflow.llm.staging import read_table, skew_join, small_batches, staged
 MASKS = ("11111", "111011", "11010011")
 SHORTEST = 8  # words of the shortest item that is looked for
 MISMATCH = 4  # a replaced word weighs as much as four equal ones: at least 80 percent agree
-FILTER_BITS = 1 << 25  # 4 MB, however many hashes there are; a full filter lets all pass
-PART_BITS = 1 << 15  # what one row of Spark's bitmap aggregation holds
 _WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 LEAK = ("item_id", "doc_word", "item_word", "n_words", "n_equal")
@@ -73,29 +72,11 @@ def _item_seeds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"item": b["item"].to_numpy()[item], "item_at": place, "seed": key})
 
 
-def _bitmap(values: DataFrame, key: str) -> DataFrame:
-    """``(part, bits)`` with one bit set for the low digits of every ``key``; at most one row per part."""
-    slot = _slot(F.col(key))
-    return values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-
-
-def _slot(key: Column) -> Column:
-    return F.pmod(key, F.lit(FILTER_BITS)) + 1
-
-
-def _as_bytes(bitmap: DataFrame) -> np.ndarray:
-    known = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, bits in bitmap.collect():
-        known[part - 1] = np.frombuffer(bits, np.uint8)
-    return known.ravel()
-
-
-def _marked(rows: DataFrame, key: Column, bitmap: DataFrame) -> DataFrame:
+def _marked(rows: DataFrame, key: Column, known: DataFrame) -> DataFrame:
     """``rows`` with ``near``, which is false only where the bit of ``key`` is not set."""
-    slot = _slot(key)
-    at = F.bitmap_bit_position(slot)
+    at = F.bitmap_bit_position(slot(key))
     byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    joined = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(slot) == F.col("part"), "left")
+    joined = rows.join(F.broadcast(known), F.bitmap_bucket_number(slot(key)) == F.col("part"), "left")
     return joined.select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("near"))
 
 
@@ -106,8 +87,7 @@ def _shared_seeds(known: np.ndarray):
         for b in batches:
             for texts in by_size(b["text"]):
                 text, place, key = seeds([_words(t) for t in texts])
-                slot = key & (FILTER_BITS - 1)
-                hit = np.flatnonzero(known[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                hit = np.flatnonzero(may_hold(known, key))
                 digest = b["digest"].loc[texts.index].to_numpy()
                 yield pd.DataFrame({"digest": digest[text[hit]], "doc_at": place[hit], "seed": key[hit]})
 
@@ -166,7 +146,7 @@ def _alignments(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of_items = staged(items.select("item", "words").mapInPandas(_item_seeds, "item long, item_at int, seed long"), "item-seeds")
 
     texts = docs.where("text is not null").select("text", _digest(F.col("text")).alias("digest"))
-    known = _as_bytes(_bitmap(of_items, "seed"))
+    known = as_bytes(bitmap(of_items, "seed"))
     of_docs = staged(texts.mapInPandas(_shared_seeds(known), "digest binary, doc_at int, seed long"), "document-seeds")
     aligned = skew_join(of_docs, of_items, "seed", "digest").select("digest", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     by_item = aligned.groupBy("digest", "item").agg(F.collect_list("shift").alias("shifts")).join(items, "item")
@@ -184,9 +164,9 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int) -> tuple[
     """
     docs = small_batches(docs)
     aligned = _alignments(docs, benchmark)
-    bitmap = staged(_bitmap(aligned.select(F.xxhash64("digest").alias("key")), "key"), "aligned-texts")
+    known = staged(bitmap(aligned.select(F.xxhash64("digest").alias("key")), "key"), "aligned-texts")
     rows = docs.select(F.struct("*").alias("doc"), _digest(F.col("text")).alias("digest"))
-    rows = _marked(rows, F.xxhash64("digest"), bitmap)
+    rows = _marked(rows, F.xxhash64("digest"), known)
     found = skew_join(rows.where("near"), aligned, "digest", "doc.doc_id", "left")
     return found.select("doc", _verified(F.col("doc.text"), F.col("items"), min_words).alias("leaks")), rows.where("not near").select("doc")
 

@@ -49,15 +49,24 @@ def hot_keys(df: DataFrame, key: str) -> list:
     return [r[0] for r in counts.where(F.col("count") * HOT_PART > total).collect()]
 
 
-def skew_join(many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner", also: tuple[str, ...] = ()) -> DataFrame:
+def frequent(counts: DataFrame, key: str, n: str) -> list:
+    """The hot keys of a table whose rows per key are already counted."""
+    total = counts.agg(F.coalesce(F.sum(n), F.lit(0))).first()[0]
+    return [r[0] for r in counts.where(F.col(n) * HOT_PART > total).select(key).collect()]
+
+
+def skew_join(
+    many: DataFrame, one: DataFrame, key: str, spread_by: str, how: str = "inner", also: tuple[str, ...] = (), hot: list | None = None
+) -> DataFrame:
     """Join ``many`` rows per key to the single row of ``one``, splitting hot keys.
 
     Rows of a hot key are dealt over ``SALTS`` sub-keys by the hash of
     ``spread_by``, and the matching row of ``one`` is repeated for each of
     them.  All other keys join as usual.  ``also`` names further columns that
-    must be equal, where ``key`` is a hash of them.
+    must be equal, where ``key`` is a hash of them.  ``hot`` gives the hot keys
+    where they are known; otherwise ``many`` is read to count them.
     """
-    hot = hot_keys(many, key)
+    hot = hot_keys(many, key) if hot is None else hot
     if not hot:
         return many.join(one, [key, *also], how)
     is_hot = F.col(key).isin(hot)
