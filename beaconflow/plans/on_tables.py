@@ -20,7 +20,7 @@ from beaconflow.operators import affinity, anomalies, approx, behaviour, concurr
 from beaconflow.operators.dedup import dedup_events
 from beaconflow.operators.geolocate import geolocate_events, rule_index
 from beaconflow.operators.last_state import visitor_state_as_of as last_states
-from beaconflow.plans import etl, event_paths, history, nightly, page_rank, reports
+from beaconflow.plans import erasure, etl, event_paths, history, identities, nightly, page_rank, reports
 from beaconflow.sources import ip_rules, logs
 from beaconflow.sources.tables import TableStore
 from beaconflow.sources.workdir import new_run_dir
@@ -269,6 +269,10 @@ def visitor_history(spark: SparkSession, tables_dir: str, uids: list[str] | None
     return history.visitor_history(spark, path, uids)
 
 
+def visitor_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return identities.visitor_identities(TableStore(spark, new_run_dir(spark, "identities")), store_events(spark, tables_dir))
+
+
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.late_line_report(table(spark, tables_dir, "beacon_lines"), table(spark, tables_dir, "beacon_topic"))
 
@@ -375,3 +379,12 @@ def reconcile_live_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = new_store(spark, tables_dir, ["event_store", "dimension_date", "dimension_location", "stats_location_flow"])
     etl.backfill_etl(store, table(spark, tables_dir, "beacon_lines"), rules(spark, tables_dir))
     return nightly.reconcile_live_flow(store)
+
+
+def erase_visitors(spark: SparkSession, tables_dir: str, uids: list[str] | None = None) -> DataFrame:
+    """Erase some visitors, by default the one with the most stored events."""
+    store = new_store(spark, tables_dir, ["event_store", "beacon_lines", "stats_user", *_DIMS])
+    if uids is None:
+        busiest = store_events(spark, tables_dir).groupBy("uid").count().orderBy(F.desc("count"), "uid")
+        uids = [r.uid for r in busiest.limit(1).collect()]
+    return erasure.erase_visitors(store, uids)

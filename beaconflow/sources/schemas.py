@@ -66,6 +66,7 @@ STATS_LOCATION_FLOW = struct_of(
     ("date_id", L), ("location_id", L), ("nu", L), ("uv", L), ("pv", L),
     ("sn", L), ("bounce_sessions", L), ("created", D),
 )
+BEACON_LINE = struct_of(("log_day", D), ("value", S))
 REJECTED_LINE = struct_of(("log_day", D), ("value", S), ("reason", S))
 
 # Stored tables: schema and the column each is partitioned by (None: not partitioned).
@@ -79,5 +80,6 @@ TABLES: dict[str, tuple[T.StructType, str | None]] = {
     "stats_device_location": (STATS_DEVICE_LOCATION, "date_id"),
     "area_top3_product": (AREA_TOP3_PRODUCT, "date_id"),
     "stats_location_flow": (STATS_LOCATION_FLOW, "date_id"),
+    "beacon_lines": (BEACON_LINE, "log_day"),
     "rejected_lines": (REJECTED_LINE, "log_day"),
 }
