@@ -5,16 +5,17 @@ Spark's streaming aggregation has no exact distinct count.  Keeping a set
 of visitors per place would put a whole country into one state row.  So
 the state is kept per visitor and per session instead:
 
-* rows are keyed by ``(kind, day, country, id)`` where ``kind`` is ``u``
-  (id = uid) or ``s`` (id = sid);
+* rows are keyed by ``(kind, day, country, province, city, id)`` where ``kind``
+  is ``u`` (id = uid) or ``s`` (id = sid), once for every place level;
 * events of one key and place are first added up inside each task, so a
   busy visitor reaches the state as a few rows;
-* each key's state is its event count per (province, city) of that day
-  and country, a handful of entries even for the busiest visitor;
-* from the old and new counts the key emits exact *changes* for every
-  place level it touches: a first event in a group adds a visitor or a
-  session, a session reaching one event adds a bounce, reaching two
-  withdraws it;
+* each key's state is a plain aggregation: its events, and when the
+  micro-batches that held them began.  It tells whether a key is new, and
+  whether it had exactly one event before;
+* from that the key emits exact *changes*: a first event in a group adds a
+  visitor or a session, a session reaching one event adds a bounce,
+  reaching two withdraws it.  Launches and views are additive and have one
+  key per group (kind ``e``);
 * each micro-batch sums the changes per group and adds them to a small
   per-day totals table, rewriting only the touched days.
 
@@ -26,7 +27,6 @@ replayed batch is skipped day by day instead of being counted twice.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -34,9 +34,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from beaconflow.operators.rollups import ALL, report_events
+from beaconflow.operators.rollups import expand_sets, place_sets, report_events
 from beaconflow.sources.schemas import struct_of
 from beaconflow.sources.tables import TableStore
 
@@ -47,13 +46,6 @@ TOTALS_SCHEMA = struct_of(
     ("day", T.DateType()), ("country", T.StringType()), ("province", T.StringType()),
     ("city", T.StringType()), *[(m, T.LongType()) for m in MEASURES], ("last_batch", T.LongType()),
 )
-DELTA_SCHEMA = (
-    "day date, country string, province string, city string, "
-    "nu long, uv long, pv long, sn long, bounce_sessions long"
-)
-STATE_SCHEMA = "provinces array<string>, cities array<string>, counts array<long>"
-
-
 KEYED = ["kind", "day", "country", "id", "province", "city"]
 COUNTS = ["events", "_launch", "_view"]
 HELD_KEYS = 50_000
@@ -96,59 +88,46 @@ def flow_keys(events: DataFrame) -> DataFrame:
     return keyed.where(F.col("id").isNotNull()).mapInPandas(combined, schema)
 
 
-def _levels(province: str, city: str) -> list[tuple[str, str]]:
-    return [(province, city), (province, ALL), (ALL, ALL)]
-
-
-def key_changes(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the place totals caused by one visitor's or session's new events."""
-    kind, day, country, _ = key
-    old: dict[tuple[str, str], int] = {}
-    if state.exists:
-        provinces, cities, counts = state.get
-        old = {(p, c): int(n) for p, c, n in zip(provinces, cities, counts)}
-    batch: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for pdf in pdfs:
-        for p, c, n, nl, nv in zip(pdf["province"], pdf["city"], pdf["events"], pdf["_launch"], pdf["_view"]):
-            acc = batch[(p, c)]
-            acc[0] += int(n)
-            acc[1] += int(nl)
-            acc[2] += int(nv)
-    new = dict(old)
-    for place, (n, _, _) in batch.items():
-        new[place] = new.get(place, 0) + n
-    state.update((
-        [p for p, _ in new], [c for _, c in new], [int(n) for n in new.values()]
-    ))
-    old_level: dict[tuple[str, str], int] = defaultdict(int)
-    batch_level: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
-    for place, n in old.items():
-        for lv in _levels(*place):
-            old_level[lv] += n
-    for place, (n, nl, nv) in batch.items():
-        for lv in _levels(*place):
-            b = batch_level[lv]
-            b[0] += n
-            b[1] += nl
-            b[2] += nv
-    rows = []
-    for (p, c), (n, nl, nv) in batch_level.items():
-        before = old_level.get((p, c), 0)
-        after = before + n
-        if kind == "u":
-            rows.append((day, country, p, c, nl, int(before == 0), nv, 0, 0))
-        else:
-            rows.append((day, country, p, c, 0, 0, 0, int(before == 0), int(after == 1) - int(before == 1)))
-    yield pd.DataFrame(rows, columns=GROUP + MEASURES)
-
-
 def flow_changes(events: DataFrame) -> DataFrame:
-    """Streaming changes of the place totals (one stateful operator)."""
-    return flow_keys(events).groupBy("kind", "day", "country", "id").applyInPandasWithState(
-        key_changes, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    """Streaming changes of the place totals (one stateful operator).
+
+    Visitors, sessions and bounces are changes; ``nu`` and ``pv`` are the group's totals so far.
+    """
+    began = F.unix_millis(F.current_timestamp())  # the same for all rows of a micro-batch, also when it runs again
+    keyed = expand_sets(flow_keys(events), ["day", "country"], place_sets())
+    whole = F.struct(F.lit("e").alias("kind"), F.lit("").alias("id"), "_launch", "_view")
+    own = F.struct("kind", "id", F.lit(0).cast("long").alias("_launch"), F.lit(0).cast("long").alias("_view"))
+    keyed = keyed.select(*GROUP, "events", began.alias("began"), F.explode(F.when(F.col("kind") == "u", F.array(own, whole)).otherwise(F.array(own))).alias("_k"))
+    exact = F.col("events").cast("decimal(18,0)") * F.col("began").cast("decimal(15,0)")
+    state = keyed.groupBy("_k.kind", *GROUP, "_k.id").agg(
+        F.sum("events").alias("n"), F.sum("_k._launch").alias("nu"), F.sum("_k._view").alias("pv"),
+        F.min("began").alias("first"), F.max("began").alias("last"), F.sum(exact).alias("times"),
+    ).withColumn("now", began)
+    is_new = (F.col("first") == F.col("now")) & (F.col("last") == F.col("now"))
+    # One event came at another time than now: then all times together differ from n times now by that one's distance.
+    other = F.when(F.col("first") != F.col("now"), F.col("first")).otherwise(F.col("last"))
+    had_one = ~is_new & (F.col("times") == (F.col("n") - 1).cast("decimal(18,0)") * F.col("now").cast("decimal(15,0)") + other)
+    had_one &= (F.col("first") == F.col("now")) | (F.col("last") == F.col("now"))
+    visitor, session, group = (F.col("kind") == k for k in "use")
+    return state.select(
+        *GROUP,
+        F.when(group, F.col("nu")).alias("nu"),
+        (visitor & is_new).cast("long").alias("uv"),
+        F.when(group, F.col("pv")).alias("pv"),
+        (session & is_new).cast("long").alias("sn"),
+        F.when(session, (F.col("n") == 1).cast("long") - had_one.cast("long")).otherwise(0).alias("bounce_sessions"),
     )
 
 
+def since_last_batch(store: TableStore, changes: DataFrame) -> DataFrame:
+    """``flow_changes`` per group, with launches and views as changes of the stored totals too."""
+    summed = changes.groupBy(*GROUP).agg(*[(F.max if m in ("nu", "pv") else F.sum)(m).alias(m) for m in MEASURES])
+    stored = read_totals(store).select(*GROUP, F.col("nu").alias("_nu"), F.col("pv").alias("_pv"))
+    return summed.join(stored, GROUP, "left").select(
+        *GROUP, *[F.col(m) - F.coalesce(f"_{m}", F.lit(0)) if m in ("nu", "pv") else F.col(m) for m in MEASURES]
+    ).toDF(*GROUP, *MEASURES)
+
+
 def apply_changes(store: TableStore, changes: DataFrame, batch_id: int) -> DataFrame | None:
     """Add one batch's changes to the totals; returns the updated groups.
 
@@ -220,7 +199,7 @@ def start_location_flow(
     changes = flow_changes(events)
 
     def each_batch(df: DataFrame, batch_id: int) -> None:
-        updated = apply_changes(store, df, batch_id)
+        updated = apply_changes(store, since_last_batch(store, df), batch_id)
         if updated is not None and on_update is not None:
             on_update(updated, batch_id)
 

@@ -126,3 +126,21 @@ def test_stream_sessions_match_batch(spark):
         ("u4", T0 + 80000, T0 + 80000, 1, 1),
         ("u9", T0 - 3_600_000, T0 - 3_600_000, 2, 2),
     ]
+
+
+def test_sessions_stop_bouncing_once_across_batches(spark, capsys):
+    run = new_run_dir(spark, "test-bounces")
+    store = TableStore(spark, run)
+    # Made-up lines: s1 goes on twice in one later batch, s2 starts with two, s3 never goes on, s4 moves to another city.
+    batches = [
+        [line("10.0.0.1", 0, "e_pv", "u1", "s1"), line("10.0.0.1", 0, "e_pv", "u3", "s3"), line("10.0.0.1", 0, "e_pv", "u4", "s4")],
+        [line("10.0.0.1", k, "e_pv", "u1", "s1") for k in (1, 2)] + [line("10.0.0.1", k, "e_l", "u2", "s2") for k in (1, 2)],
+        [line("10.0.0.1", 3, "e_pv", "u1", "s1"), line("10.0.1.1", 3, "e_pv", "u4", "s4")],
+    ]
+    _land(spark, f"{run}/landing", batches)
+    events = stream_events(read_landed_topic(spark, f"{run}/landing", starting="earliest"), _index(spark))
+    flow.start_location_flow(events, store, f"{run}/ck", trigger=ONCE).awaitTermination()
+    got = {r.city + r.province: (r.nu, r.uv, r.pv, r.sn, r.bounce_sessions) for r in flow.read_totals(store).collect()}
+    assert got == {"AP1": (2, 4, 6, 4, 2), "BP1": (0, 1, 1, 1, 1), "allP1": (2, 4, 7, 4, 1), "allall": (2, 4, 7, 4, 1)}
+    flow.flow_changes(events).explain()
+    assert "InPandasWithState" not in capsys.readouterr().out  # no Python call for every visitor and session
