@@ -46,9 +46,9 @@ def erase_visitors(store: TableStore, uids: list[str]) -> DataFrame:
     event_days, log_days = ([r.day for r in counts.select("day").collect()] for counts in (of_events, of_lines))
     if log_days:
         lines = store.read("beacon_lines").where(F.col("log_day").isin(log_days) & ~in_line)
-        store.replace_partitions("beacon_lines", store.stage(lines, "lines-left"), log_days)
+        store.replace_partitions("beacon_lines", store.stage(lines, "lines-left"), log_days, ordered=True)
     if event_days:
         events = store.stage(store.read("event_store").where(F.col("day").isin(event_days) & ~is_gone), "events-left")
         run_reports(store, events, event_days, tables=FACT_TABLES)
-        store.replace_partitions("event_store", events, event_days)
+        store.replace_partitions("event_store", events, event_days, ordered=True)
     return of_events.unionByName(of_lines)
