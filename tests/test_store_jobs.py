@@ -92,3 +92,18 @@ def test_daily_reports_share_dimension_rows_and_rerun(spark):
     assert {n: sorted(map(tuple, store.read(n).collect())) for n in reports.FACT_TABLES} == facts1
     plat = {r.platform_name: r.id for r in store.read("dimension_platform").collect()}
     assert sorted(plat, key=plat.get) == ["all", "android", "ios", "pc"]
+
+
+def test_only_days_that_change_are_written_again(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-rerun"))
+    day_ms = 86_400_000
+    rows = [(d * day_ms + k, f"u{k}", "s", "e_pv", "pc", "X", "P", "A", None) for d in range(2) for k in range(5)]
+    events = fixture_events(spark, rows)
+    files = lambda: set(store.read("event_store").inputFiles())
+    etl.merge_events(store, events)
+    first, before = files(), sorted(map(str, store.read("event_store").collect()))
+    etl.merge_events(store, events)
+    assert files() == first and sorted(map(str, store.read("event_store").collect())) == before
+    late = fixture_events(spark, [*rows[:1], (7, "u9", "s", "e_pv", "pc", "X", "P", "A", None)])
+    etl.merge_events(store, late)
+    assert store.read("event_store").count() == 11 and 0 < len(files() & first) < len(first)
