@@ -131,7 +131,7 @@ def test_stream_sessions_match_batch(spark):
 def test_small_word_batches_are_counted_in_one_task(spark):
     lines = spark.createDataFrame([(0, "b a"), (0, "a"), (1, "c")], "batch_id long, value string").repartition(3)
     found = wordcount.line_words(lines)
-    one, more = wordcount.batch_word_counts(found), wordcount.batch_word_counts(found, 2)
+    one, more = wordcount.ordered_word_counts(found), wordcount.ordered_word_counts(found, 2)
     assert one.rdd.getNumPartitions() == 1
     assert list(map(tuple, one.collect())) == list(map(tuple, more.collect())) == [(0, "a", 2), (0, "b", 1), (1, "c", 1)]
 
