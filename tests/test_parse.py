@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from beaconflow.functions.text import is_blank, split_keep_inner
 from beaconflow.operators import parse
 
 BASE = "10.0.0.1|1556150400000|logs.example.com:81|/log.gif?en=e_pv&pl=pc&uid=u1&sid=s1&b_n=chrome&os_n=linux"
@@ -96,3 +97,20 @@ def test_straggler_counts(spark):
     )
     rows = {(str(r.event_day), r.offset_days): r.lines for r in parse.straggler_counts(parse.classify_lines(df)).collect()}
     assert rows == {("2019-04-25", 0): 1, ("2019-04-24", -1): 1}
+
+
+def test_a_line_is_split_once(spark, capsys):
+    lines = spark.createDataFrame([(BASE,)], "value string")
+    parse.classify_lines(lines).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count(r"\|, -1)") == 1
+    assert plan.count(r"\?, -1)") == 1
+
+
+def test_blank_parts_and_trailing_separators(spark):
+    values = [None, "", " \t\n", "　 ", " ", " x ", "a|b||", "||", "|a"]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string").orderBy("i")
+    rows = df.select(is_blank(F.col("v")), split_keep_inner(F.col("v"), "|")).collect()
+    assert [r[0] for r in rows] == [True, True, True, True, False, False, False, False, False]
+    assert [r[1] for r in rows[6:]] == [["a", "b"], [""], ["", "a"]]
+    assert rows[0][1] is None and rows[1][1] == [""]
