@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from beaconflow.functions.netaddr import ipv4_number
 from beaconflow.functions.text import is_blank, split_keep_inner
 from beaconflow.operators import parse
 
@@ -114,3 +115,12 @@ def test_blank_parts_and_trailing_separators(spark):
     assert [r[0] for r in rows] == [True, True, True, True, False, False, False, False, False]
     assert [r[1] for r in rows[6:]] == [["a", "b"], [""], ["", "a"]]
     assert rows[0][1] is None and rows[1][1] == [""]
+
+
+def test_an_address_is_split_once(spark, capsys):
+    values = ["0.0.0.1", "255.255.255.255", "1.2.3.4", "01.2.3.4", "256.1.1.1", "1.1.1.999", "1.2.3", "1.2.3.4.5", "a.b.c.d", "", None]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v string")
+    numbers = df.select("i", ipv4_number(F.col("v")).alias("n"))
+    assert [r.n for r in numbers.orderBy("i").collect()] == [1, 2**32 - 1, 16909060, 16909060] + [None] * 7
+    numbers.explain()
+    assert capsys.readouterr().out.count("split(") == 1
