@@ -107,3 +107,25 @@ def test_only_days_that_change_are_written_again(spark):
     late = fixture_events(spark, [*rows[:1], (7, "u9", "s", "e_pv", "pc", "X", "P", "A", None)])
     etl.merge_events(store, late)
     assert store.read("event_store").count() == 11 and 0 < len(files() & first) < len(first)
+
+
+def test_merging_shuffles_only_rows_with_repeated_keys(spark, capsys, monkeypatch):
+    store = TableStore(spark, new_run_dir(spark, "test-merge"))
+    events = fixture_events(spark).select(*store.schema("event_store").fieldNames())
+    etl.merge_events(store, events)
+    before = store.read("event_store").drop("params").collect()
+    greater = events.orderBy("access_time", "uid").limit(1).withColumn("line_hash", F.lit("~"))
+    stage = store.stage
+
+    def stage_and_explain(df, label):
+        if label == "merged-events":
+            df.explain()
+        return stage(df, label)
+
+    monkeypatch.setattr(store, "stage", stage_and_explain)
+    etl.merge_events(store, greater)
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "rangepartitioning" not in plan
+    after = store.read("event_store").drop("params").collect()
+    assert len(after) == len(before) and len(set(after) - set(before)) == 1
+    assert [r.line_hash for r in set(after) - set(before)] == ["~"]
