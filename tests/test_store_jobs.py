@@ -129,3 +129,11 @@ def test_merging_shuffles_only_rows_with_repeated_keys(spark, capsys, monkeypatc
     after = store.read("event_store").drop("params").collect()
     assert len(after) == len(before) and len(set(after) - set(before)) == 1
     assert [r.line_hash for r in set(after) - set(before)] == ["~"]
+
+
+def test_rows_that_lie_by_day_need_no_shuffle(spark):
+    store = TableStore(spark, new_run_dir(spark, "test-lies"))
+    days = spark.range(0, 400, numPartitions=4).select(F.date_add(F.lit("2026-01-01"), (F.col("id") / 10).cast("int")).alias("day"))
+    assert store.lies_well("event_store", days)
+    assert store.lies_well("event_store", days.limit(0))
+    assert not store.lies_well("event_store", days.coalesce(1))
