@@ -92,8 +92,32 @@ class PieceCodec:
             known = self.stays[pair] = self.merged("".join(parts)) == parts
         return known
 
+    def left_by_merges(self, unit: str) -> bytes:
+        """The ids that the merges leave: at each position the one piece that follows the piece before it."""
+        n, size, stays = len(unit), len(self.texts), self.stays
+        ending = [-1] * (n + 1)  # the piece that ends at a position; -1 is a character without one
+        for last, (length, _, piece) in self.automaton.iter(unit):
+            if ending[last + 1] < 0:
+                before = ending[last + 1 - length]
+                fits = stays.get((before + 1) * size + piece)
+                if fits or (fits is None and self.follows(before, piece)):
+                    ending[last + 1] = piece
+        ids: list[int] = []
+        while n:
+            piece = ending[n]
+            if piece >= 0:
+                ids.append(piece)
+                n -= len(self.texts[piece])
+            else:
+                n -= 1
+                ids += [self.byte_ids[b] for b in reversed(self._bytes(unit[n]))]
+        ids.reverse()
+        return array("i", ids).tobytes()
+
     def best(self, unit: str) -> bytes:
         """The ids of the best segmentation; of equal ones, the one with the longer last piece."""
+        if self.rank:
+            return self.left_by_merges(unit)
         n = len(unit)
         score = [0.0] + [None] * n
         back: list[tuple[int, int]] = [(0, -1)] * (n + 1)
@@ -108,8 +132,6 @@ class PieceCodec:
 
         for last, (length, value, piece) in self.automaton.iter(unit):
             settle(last)
-            if self.rank and (score[last + 1] is not None or not self.follows(back[last + 1 - length][1], piece)):
-                continue
             s = score[last + 1 - length] + value
             if score[last + 1] is None or s > score[last + 1]:
                 score[last + 1], back[last + 1] = s, (last + 1 - length, piece)
